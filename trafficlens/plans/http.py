@@ -220,7 +220,7 @@ def alert_counts_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_alert_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct source addresses per alarm type (HyperLogLog++)."""
+    """Estimated distinct source addresses per alarm type (theta sketch)."""
     return reports.approx_distinct_sources(detect_all_alerts(spark, folder))
 
 

@@ -29,9 +29,22 @@ def read_topic_stream(
     reader = spark.readStream.schema(TOPIC_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if not is_directory(spark, path):
+        # The file source watches folders; a single file is watched through
+        # its parent folder, filtered to that file's name.
+        parent, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder, on whatever file system it lives."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def read_kafka_stream(
     spark: SparkSession,
     bootstrap_servers: str,
