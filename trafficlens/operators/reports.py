@@ -35,7 +35,13 @@ def approx_distinct_sources(alerts: DataFrame, lg_entries: int = THETA_LG_ENTRIE
     return (
         alerts.where(F.col("src_ip").isNotNull())
         .groupBy("alarm_type")
-        .agg(F.theta_sketch_estimate(F.theta_sketch_agg("src_ip", lg_entries)).alias("est"))
+        # The sketch skips empty strings, so every address gets a one-character
+        # prefix; "" is then counted like any other address.
+        .agg(
+            F.theta_sketch_estimate(
+                F.theta_sketch_agg(F.concat(F.lit("@"), F.col("src_ip")), lg_entries)
+            ).alias("est")
+        )
         .select("alarm_type", F.col("est").cast("double").alias("est_sources"))
     )
 

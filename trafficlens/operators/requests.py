@@ -114,7 +114,10 @@ def request_payload_blank(accepted: DataFrame, depths: tuple[int, ...] = (1, 2))
         ]
     )
     exploded = candidates.select("topic", "partition", "offset", "method", F.inline(per_depth))
-    return exploded.withColumn("blank", is_blank("payload"))
+    return exploded.select(
+        "topic", "partition", "offset", "depth", "method", "payload",
+        is_blank("payload").alias("blank"),
+    )
 
 
 def add_byte_view(df: DataFrame, decoded: Column) -> DataFrame:
