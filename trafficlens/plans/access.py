@@ -44,27 +44,32 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    """Every delivered value decoded where it was read.
+
+    Copies are removed after decoding, on the decoded rows: decoding the
+    ~1% of copies costs less than shuffling every raw value first, and the
+    decode stage keeps the scan's parallelism.
+    """
     schema_json = topic_schema(spark, folder)
-    distinct = topics_src.distinct_messages(_messages(spark, folder))
-    return avro.decode_values(distinct, schema_json), schema_json
+    return avro.decode_values(_messages(spark, folder), schema_json), schema_json
 
 
 def decode_avro(spark: SparkSession, folder: str) -> DataFrame:
     """One row per distinct decodable message, one column per schema field."""
     decoded, _ = _decoded(spark, folder)
-    return avro.decoded_records(decoded)
+    return avro.decoded_records(decoded).dropDuplicates(MESSAGE_KEY)
 
 
 def quarantine_bad_avro(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct messages whose value is not one datum, with the reason."""
     decoded, _ = _decoded(spark, folder)
-    return avro.quarantined(decoded)
+    return avro.quarantined(decoded).dropDuplicates(MESSAGE_KEY)
 
 
 def encode_avro(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded records encoded again as bare datums."""
     decoded, schema_json = _decoded(spark, folder)
-    return avro.encode_records(avro.decoded_records(decoded), schema_json)
+    return avro.encode_records(avro.decoded_records(decoded), schema_json).dropDuplicates(MESSAGE_KEY)
 
 
 def avro_schema_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,9 +159,11 @@ def partition_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Set-aside messages per topic and reason, over both topics."""
-    http_bad = json_log.quarantine_bad_json(
-        topics_src.distinct_messages(tables.load_topic(spark, folder, tables.HTTP_TOPIC_TABLE))
-    ).select("topic", "reason")
+    http_bad = (
+        json_log.quarantine_bad_json(tables.load_topic(spark, folder, tables.HTTP_TOPIC_TABLE))
+        .dropDuplicates(MESSAGE_KEY)
+        .select("topic", "reason")
+    )
     access_bad = quarantine_bad_avro(spark, folder).select("topic", "reason")
     return (
         http_bad.unionByName(access_bad)

@@ -30,11 +30,18 @@ from trafficlens.sources.topics import MESSAGE_KEY
 STRING_FIELDS = ("http_type", "method", "uri", "data", "src_ip", "sensor", "ts")
 
 
-def _classify_columns(value: Column) -> tuple[Column, Column]:
-    """(reason, record) for a binary message value."""
+def _parse_columns(value: Column) -> dict[str, Column]:
+    """UTF-8 validity and the value parsed inside a one-element array."""
     valid_utf8 = F.is_valid_utf8(value)
     text = F.when(valid_utf8, value.cast("string"))
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return {
+        "_utf8": valid_utf8,
+        "_wrapped": F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))),
+    }
+
+
+def _classify_columns(value: Column, valid_utf8: Column, wrapped: Column) -> tuple[Column, Column]:
+    """(reason, record) from the parsed columns."""
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     second = F.try_variant_get(wrapped, "$[1]", "variant")
     record = F.try_variant_get(wrapped, "$[0]", "map<string,variant>")
@@ -51,11 +58,18 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """Add ``reason`` (null for accepted messages) and ``record``.
 
     ``record`` is the parsed object as ``MAP<STRING, VARIANT>``; null for
-    set-aside messages.
+    set-aside messages.  Each value is parsed once: the parse sits behind a
+    generator, so filters on ``reason`` cannot copy it.
     """
     apply_required_conf(messages.sparkSession)
-    reason, record = _classify_columns(F.col("value"))
-    return messages.withColumns({"reason": reason, "record": F.when(reason.isNull(), record)})
+    from trafficlens.operators.requests import materialize
+
+    parsed = materialize(messages, _parse_columns(F.col("value")))
+    reason, record = _classify_columns(F.col("value"), F.col("_utf8"), F.col("_wrapped"))
+    staged = materialize(parsed, {"reason": reason, "record": record})
+    return staged.withColumn("record", F.when(F.col("reason").isNull(), F.col("record"))).drop(
+        "_utf8", "_wrapped"
+    )
 
 
 def string_field(record: Column, name: str) -> Column:

@@ -29,6 +29,7 @@ from trafficlens.operators.alerts import alert_doc_id, alert_document
 from trafficlens.operators.scoring import Model, raised_alerts, score_both
 from trafficlens.sources import avro, json_log
 from trafficlens.sources.topics import MESSAGE_KEY, decode_keys
+from trafficlens.tables import spread
 from trafficlens.streaming.sinks import overwrite_batch, read_batches, run_name
 
 #: The processing-time batch interval of every job.
@@ -85,7 +86,9 @@ def _detection_batch(
     alerts_fn,
     sink,
 ) -> None:
-    batch = batch.dropDuplicates(MESSAGE_KEY).persist()
+    # The stream already dropped copies (within the watermark); each batch
+    # is spread over the cores for the per-message work.
+    batch = spread(batch).persist()
     try:
         classified = json_log.classify_messages(batch).persist()
         bad = classified.where(F.col("reason").isNotNull()).select(
@@ -197,7 +200,7 @@ def batch_previews(spark: SparkSession, settings: StreamSettings) -> DataFrame:
 
 
 def _decoded_access(batch: DataFrame, schema_json: str) -> DataFrame:
-    return avro.decode_values(batch.dropDuplicates(MESSAGE_KEY), schema_json)
+    return avro.decode_values(spread(batch), schema_json)
 
 
 def start_relay(

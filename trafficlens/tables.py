@@ -40,4 +40,18 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def load_topic(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a message-topic table with the declared six-column schema."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(table_path(folder, name))
+    return spread(spark.read.schema(TOPIC_SCHEMA).parquet(table_path(folder, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it has fewer partitions.
+
+    The per-message work (JSON and Avro decoding, percent decoding,
+    features) is CPU-bound, so a topic stored as a few unsplittable files
+    would otherwise run on a few cores.  A large table already has a
+    partition per file split and is left as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
