@@ -6,9 +6,9 @@ folder of topic files with the same six columns), with a checkpoint that
 keeps the consumed offsets, so a stopped job restarts where it left off.
 
 Redelivered copies of a message are identical rows, so each stream first
-drops repeated (topic, partition, offset) keys within a watermark on the
-broker timestamp: state stays bounded by the watermark delay, and a copy
-arriving in a later batch adds nothing.  Within a batch, decoding, filters,
+drops repeated (topic, partition, offset) keys within a watermark on
+arrival time: state stays bounded by the watermark delay, no message is
+ever dropped as late, and a copy arriving in a later batch adds nothing.  Within a batch, decoding, filters,
 features and scores are narrow transformations; no row is shuffled before
 the sinks.
 
@@ -35,9 +35,9 @@ from trafficlens.streaming.sinks import overwrite_batch, read_batches, run_name
 #: The processing-time batch interval of every job.
 BATCH_INTERVAL = "20 seconds"
 
-#: How far behind the newest broker timestamp a redelivered copy may arrive
-#: and still be recognised.
-DEDUP_WATERMARK = "6 hours"
+#: How long (in arrival time) a message's key is remembered, so that a
+#: redelivered copy arriving within it adds nothing.
+DEDUP_WATERMARK = "24 hours"
 
 PREVIEW_ROWS = 100
 
@@ -67,8 +67,21 @@ class StreamSettings:
 
 
 def deduplicated(stream: DataFrame, watermark: str = DEDUP_WATERMARK) -> DataFrame:
-    """Drop redelivered copies of a message across micro-batches."""
-    return stream.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    """Drop redelivered copies of a message across micro-batches.
+
+    The watermark runs on arrival time (the micro-batch timestamp), not on
+    the broker timestamp: arrival time never goes back, so no message is
+    ever discarded as late, however out of order its broker time is.  A
+    message's key is remembered for ``watermark`` of arrival time, which
+    bounds the state; a copy delivered even later passes again, and the
+    keyed sinks (documents under deterministic ids) absorb it.
+    """
+    return (
+        stream.withColumn("_arrival", F.current_timestamp())
+        .withWatermark("_arrival", watermark)
+        .dropDuplicatesWithinWatermark(MESSAGE_KEY)
+        .drop("_arrival")
+    )
 
 
 def _report(settings: StreamSettings, name: str, df: DataFrame, batch_id: int) -> None:
