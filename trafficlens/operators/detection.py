@@ -28,10 +28,13 @@ def score_requests(accepted: DataFrame, sqli: Model, xss: Model, keep: list[str]
     return score_both(feats, sqli, xss, keep=keep)
 
 
-def detect_all(accepted: DataFrame, sqli: Model, xss: Model) -> DataFrame:
-    """Alerts of both web detectors: (topic, partition, offset, alarm_type, src_ip)."""
-    scored = score_requests(accepted, sqli, xss, keep=[*MESSAGE_KEY, "src_ip"])
-    return raised_alerts(scored).select(*MESSAGE_KEY, "alarm_type", "src_ip")
+def detect_all(accepted: DataFrame, sqli: Model, xss: Model, keep: list[str] | None = None) -> DataFrame:
+    """Alerts of both web detectors: the ``keep`` columns (by default the
+    message key and ``src_ip``) and ``alarm_type``."""
+    keep = keep or [*MESSAGE_KEY, "src_ip"]
+    scored = score_requests(accepted, sqli, xss, keep=keep)
+    cols = [c for c in keep if c != "src_ip"]
+    return raised_alerts(scored).select(*cols, "alarm_type", *(["src_ip"] if "src_ip" in keep else []))
 
 
 def alert_documents(accepted: DataFrame, sqli: Model, xss: Model) -> DataFrame:

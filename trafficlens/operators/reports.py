@@ -78,31 +78,27 @@ def disagreements(single: DataFrame, double: DataFrame) -> DataFrame:
     ).where(F.col("single") != F.col("double"))
 
 
-def sensor_volume(keys: DataFrame, filtered: DataFrame, alerts: DataFrame) -> DataFrame:
+def sensor_volume(messages: DataFrame, filtered: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per sensor: distinct messages, filtered requests and alert rows.
 
-    ``keys`` has one row per message with ``key_text``; ``filtered`` and
-    ``alerts`` carry the message key.  The counts are stacked and summed in
-    one aggregation, keyed by sensor.
+    Every input carries the message key columns and the raw ``key``.  Each
+    delivered row becomes one tagged row (``m`` a message, ``r`` a filtered
+    request, or the alarm type of an alert); copies are removed per
+    (message, tag), then one aggregation keyed by sensor counts the tags.
+    No join is needed, and the hot sensor is combined map-side.
     """
-    sensors = keys.select(*MESSAGE_KEY, F.col("key_text").alias("sensor"))
-    stacked = (
-        sensors.select("sensor", F.lit(1).alias("m"), F.lit(0).alias("r"), F.lit(0).alias("a"))
-        .unionByName(
-            filtered.join(sensors, MESSAGE_KEY).select(
-                "sensor", F.lit(0).alias("m"), F.lit(1).alias("r"), F.lit(0).alias("a")
-            )
-        )
-        .unionByName(
-            alerts.join(sensors, MESSAGE_KEY).select(
-                "sensor", F.lit(0).alias("m"), F.lit(0).alias("r"), F.lit(1).alias("a")
-            )
-        )
+    sensor = decode_utf8_lenient(F.col("key")).alias("sensor")
+    tagged = (
+        messages.select(*MESSAGE_KEY, sensor, F.lit("m").alias("tag"))
+        .unionByName(filtered.select(*MESSAGE_KEY, sensor, F.lit("r").alias("tag")))
+        .unionByName(alerts.select(*MESSAGE_KEY, sensor, F.col("alarm_type").alias("tag")))
+        .dropDuplicates([*MESSAGE_KEY, "tag"])
     )
-    return stacked.groupBy("sensor").agg(
-        F.sum("m").cast("bigint").alias("messages"),
-        F.sum("r").cast("bigint").alias("requests"),
-        F.sum("a").cast("bigint").alias("alerts"),
+    tag = F.col("tag")
+    return tagged.groupBy("sensor").agg(
+        F.count_if(tag == "m").alias("messages"),
+        F.count_if(tag == "r").alias("requests"),
+        F.count_if(~tag.isin("m", "r")).alias("alerts"),
     )
 
 

@@ -17,7 +17,7 @@ from trafficlens.functions.text import url_payload as _url_payload
 from trafficlens.operators import alerts, detection, reports, requests
 from trafficlens.operators.scoring import load_model
 from trafficlens.sources import json_log
-from trafficlens.sources.topics import MESSAGE_KEY, decode_keys
+from trafficlens.sources.topics import MESSAGE_KEY
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,14 +232,11 @@ def top_alert_sources(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, filtered requests and alerts per sensor key."""
     messages = _messages(spark, folder)
-    keys = decode_keys(messages)
     acc = json_log.accepted(json_log.classify_messages(messages))
-    filtered = requests.filter_requests(acc, 1, 1).select(*MESSAGE_KEY).dropDuplicates(MESSAGE_KEY)
+    filtered = requests.filter_requests(acc, 1, 1)
     sqli, xss = _web_models(spark, folder)
-    alert_rows = detection.detect_all(acc, sqli, xss).select(*MESSAGE_KEY, "alarm_type").dropDuplicates(
-        [*MESSAGE_KEY, "alarm_type"]
-    )
-    return reports.sensor_volume(keys, filtered, alert_rows)
+    alert_rows = detection.detect_all(acc, sqli, xss, keep=[*MESSAGE_KEY, "key"])
+    return reports.sensor_volume(messages, filtered, alert_rows)
 
 
 def method_case_variants(spark: SparkSession, folder: str) -> DataFrame:
