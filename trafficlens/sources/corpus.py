@@ -87,3 +87,26 @@ def read_corpus(corpus: DataFrame) -> DataFrame:
     return labelled.withColumn(
         "features", corpus_vector(F.col("payload"), F.col("detector"))
     )
+
+
+def read_payload_csv(spark, path: str, corpus_name: str) -> DataFrame:
+    """Read one corpus exported as CSV with a header and a ``payload`` column.
+
+    Cells are read as ISO-8859-1, so each byte becomes one character: the
+    byte view the features expect.  Quoted cells may hold doubled quotes,
+    backslashes and newlines; an empty cell reads as null and is later left
+    out.  Row ids are unique within the read (not stable across reads).
+    """
+    rows = (
+        spark.read.option("header", "true")
+        .option("multiLine", "true")
+        .option("escape", '"')
+        .option("encoding", "ISO-8859-1")
+        .csv(path)
+    )
+    return rows.select(
+        F.monotonically_increasing_id().alias("row_id"),
+        F.lit(corpus_name).alias("corpus"),
+        F.col("payload"),
+        F.lit(path).alias("source"),
+    )

@@ -131,6 +131,33 @@ class FileIndex:
         return latest.select(F.lit(self.index).alias("index"), "doc_id", "_d.*")
 
 
+# ------------------------------------------------------------ Kafka
+
+
+def start_kafka_topic(
+    values: DataFrame,
+    bootstrap_servers: str,
+    topic: str,
+    checkpoint: str,
+    trigger_interval: str = "20 seconds",
+):
+    """Publish a stream's ``value`` column (and ``key`` if present) to a topic.
+
+    Needs the Kafka connector.  The producer fails the batch when the broker
+    rejects a message; delivery is at least once.
+    """
+    cols = [c for c in ("key", "value") if c in values.columns]
+    return (
+        values.select(*cols)
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=trigger_interval)
+        .start()
+    )
+
+
 # ------------------------------------------------------------ Elasticsearch
 
 Transport = Callable[[str, str, bytes | None], tuple[int, bytes]]
