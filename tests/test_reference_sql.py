@@ -37,12 +37,14 @@ QUERIES = {
     "method_case_variants": http.method_case_variants,
     "quarantine_bad_json": http.quarantine_bad_json,
     "count_filtered_requests": streams.count_filtered_requests,
+    "late_requests": http.late_requests,
+    "alerts_by_hour": streams.alerts_by_hour,
     **{name: getattr(corpus, name) for name in corpus_sql.QUERIES},
     "dedupe_redelivered": access.dedupe_redelivered,
     "partition_offset_gaps": access.partition_offset_gaps,
 }
 SQL = {**http_sql.QUERIES, **corpus_sql.QUERIES, **access_sql.QUERIES}
-STREAMING = {"stream_detect_all", "count_filtered_requests"}
+STREAMING = {"stream_detect_all", "count_filtered_requests", "alerts_by_hour"}
 
 
 def _norm(v):

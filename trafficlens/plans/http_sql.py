@@ -283,3 +283,16 @@ QUERIES = {
     "quarantine_bad_json": QUARANTINE_BAD_JSON,
     "count_filtered_requests": COUNT_FILTERED_REQUESTS,
 }
+
+LATE_REQUESTS = f"""WITH {ACCEPTED_CTE},
+p AS (SELECT topic, partition, "offset", TRY_CAST(ts AS TIMESTAMPTZ) AS t, broker_ts FROM acc)
+SELECT topic, partition, "offset", t AS ts, broker_ts,
+  (epoch_us(broker_ts) - epoch_us(t)) / 1000000.0 AS delay_s
+FROM p WHERE t IS NOT NULL AND (epoch_us(broker_ts) - epoch_us(t)) / 1000000.0 > 300"""
+
+ALERTS_BY_HOUR = f"""WITH a AS ({DETECT_ALL.replace("SELECT s.topic", "SELECT f.ts, s.topic", 1)})
+SELECT date_trunc('hour', TRY_CAST(ts AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS hour, alarm_type, COUNT(*) AS alerts
+FROM a GROUP BY 1, 2"""
+
+QUERIES["late_requests"] = LATE_REQUESTS
+QUERIES["alerts_by_hour"] = ALERTS_BY_HOUR
