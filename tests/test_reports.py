@@ -29,6 +29,30 @@ def test_sensor_volume_brute_force(spark, small):
     assert got == dict(want)
 
 
+def test_sensor_alert_rate_brute_force(spark, small):
+    raw = spark.read.parquet(f"{small}/http_messages.parquet").collect()
+    sensor = {}
+    for r in raw:
+        sensor[_key(r)] = None if r["key"] is None else bytes(r["key"]).decode("utf-8", "ignore")
+    kept = {_key(r) for r in http.filter_requests(spark, small).collect()}
+    alerts = [_key(r) for r in http.detect_all_alerts(spark, small).collect()]
+    want = defaultdict(lambda: [0, 0, 0])
+    for k in kept:
+        want[sensor[k]][0] += 1
+    for k in set(alerts):
+        want[sensor[k]][1] += 1
+    for k in alerts:
+        want[sensor[k]][2] += 1
+    rows = http.sensor_alert_rate(spark, small).collect()
+    got = {r["sensor"]: [r["requests"], r["alerted_requests"], r["alerts"]] for r in rows}
+    assert got == dict(want)
+    for r in rows:
+        if r["requests"]:
+            assert r["alerts_per_thousand"] == round(r["alerts"] * 1000.0 / r["requests"], 3)
+        else:
+            assert r["alerts_per_thousand"] is None
+
+
 def test_mirrored_requests_brute_force(spark, small):
     import json
 

@@ -102,6 +102,36 @@ def sensor_volume(messages: DataFrame, filtered: DataFrame, alerts: DataFrame) -
     )
 
 
+def sensor_alert_rate(filtered: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per sensor: filtered requests, requests that raised an alert, alert rows
+    and alerts per thousand requests.
+
+    A sensor whose traffic is mostly attacks stands out by its rate even when
+    another sensor carries most of the volume.  As in :func:`sensor_volume`,
+    each input row becomes a tagged row (``r`` a filtered request, ``a`` a
+    request with any alert, or the alarm type), copies are removed per
+    (message, tag) and one aggregation keyed by sensor counts the tags, so
+    the hottest sensor is combined map-side and never joined.
+    """
+    sensor = decode_utf8_lenient(F.col("key")).alias("sensor")
+    tagged = (
+        filtered.select(*MESSAGE_KEY, sensor, F.lit("r").alias("tag"))
+        .unionByName(alerts.select(*MESSAGE_KEY, sensor, F.lit("a").alias("tag")))
+        .unionByName(alerts.select(*MESSAGE_KEY, sensor, F.col("alarm_type").alias("tag")))
+        .dropDuplicates([*MESSAGE_KEY, "tag"])
+    )
+    tag = F.col("tag")
+    counts = tagged.groupBy("sensor").agg(
+        F.count_if(tag == "r").alias("requests"),
+        F.count_if(tag == "a").alias("alerted_requests"),
+        F.count_if(~tag.isin("r", "a")).alias("alerts"),
+    )
+    rate = F.when(
+        F.col("requests") > 0, F.round(F.col("alerts") * F.lit(1000.0) / F.col("requests"), 3)
+    )
+    return counts.withColumn("alerts_per_thousand", rate)
+
+
 def method_case_variants(accepted: DataFrame) -> DataFrame:
     """Messages per (http_type, method) as written, with the filter's kept count."""
     flagged = accepted.select(

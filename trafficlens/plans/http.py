@@ -239,6 +239,15 @@ def sensor_volume(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sensor_volume(messages, filtered, alert_rows)
 
 
+def sensor_alert_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Filtered requests, alerted requests, alerts and alerts per thousand per sensor."""
+    acc = json_log.accepted(json_log.classify_messages(_messages(spark, folder)))
+    filtered = requests.filter_requests(acc, 1, 1)
+    sqli, xss = _web_models(spark, folder)
+    alert_rows = detection.detect_all(acc, sqli, xss, keep=[*MESSAGE_KEY, "key"])
+    return reports.sensor_alert_rate(filtered, alert_rows)
+
+
 def method_case_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per (http_type, method) as written, and how many the filter keeps."""
     acc = _accepted(spark, folder)
