@@ -68,6 +68,7 @@ def _settings(spark: SparkSession, cfg: JobConfig, name: str) -> stream_jobs.Str
     settings = streams.replay_settings(spark, name)
     if not cfg.replay:
         settings.trigger = "interval"
+        settings.no_data_batches = True
     settings.interval = cfg.batch_interval
     return settings
 

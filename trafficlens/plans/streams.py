@@ -31,7 +31,10 @@ def replay_settings(spark: SparkSession, name: str) -> jobs.StreamSettings:
     """Fresh checkpoint and report folders; process everything present now."""
     base = scratch_path(spark, name)
     return jobs.StreamSettings(
-        checkpoint=f"{base}/checkpoint", reports=f"{base}/reports", trigger="available_now"
+        checkpoint=f"{base}/checkpoint",
+        reports=f"{base}/reports",
+        trigger="available_now",
+        no_data_batches=False,
     )
 
 

@@ -52,6 +52,10 @@ class StreamSettings:
     interval: str = BATCH_INTERVAL
     dedup_watermark: str = DEDUP_WATERMARK
     print_batches: bool = False
+    #: Run a batch without new input to move the watermark on.  A replay to
+    #: the end of a topic turns it off: its last batch would only evict
+    #: state that the next run evicts in its first batch anyway.
+    no_data_batches: bool = True
     extra: dict = field(default_factory=dict)
 
     @property
@@ -65,6 +69,20 @@ class StreamSettings:
             writer = writer.trigger(processingTime=self.interval)
         return writer.option("checkpointLocation", self.checkpoint)
 
+    def start(self, writer, spark: SparkSession) -> StreamingQuery:
+        """Start the query; the session setting for batches without input
+        is read once at start, so it is set only around the call."""
+        key = "spark.sql.streaming.noDataMicroBatches.enabled"
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, str(self.no_data_batches).lower())
+        try:
+            return self.apply(writer).start()
+        finally:
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
+
 
 def deduplicated(stream: DataFrame, watermark: str = DEDUP_WATERMARK) -> DataFrame:
     """Drop redelivered copies of a message across micro-batches.
@@ -178,7 +196,7 @@ def start_web_detection(
             lambda acc: web_alert_rows(acc, sqli, xss), sink,
         )
 
-    return settings.apply(deduped.writeStream.foreachBatch(each_batch)).start()
+    return settings.start(deduped.writeStream.foreachBatch(each_batch), stream.sparkSession)
 
 
 def start_sqli_detection(
@@ -193,7 +211,7 @@ def start_sqli_detection(
             lambda acc: saved_alert_rows(acc, saved, alarm_type), sink,
         )
 
-    return settings.apply(deduped.writeStream.foreachBatch(each_batch)).start()
+    return settings.start(deduped.writeStream.foreachBatch(each_batch), stream.sparkSession)
 
 
 def batch_request_counts(spark: SparkSession, settings: StreamSettings) -> DataFrame:
@@ -246,7 +264,7 @@ def start_relay(
         finally:
             decoded.unpersist()
 
-    return settings.apply(deduped.writeStream.foreachBatch(each_batch)).start()
+    return settings.start(deduped.writeStream.foreachBatch(each_batch), stream.sparkSession)
 
 
 def read_relayed(spark: SparkSession, output_path: str) -> DataFrame:
@@ -273,7 +291,7 @@ def start_indexer(
         finally:
             decoded.unpersist()
 
-    return settings.apply(deduped.writeStream.foreachBatch(each_batch)).start()
+    return settings.start(deduped.writeStream.foreachBatch(each_batch), stream.sparkSession)
 
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:

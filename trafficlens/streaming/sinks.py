@@ -112,10 +112,16 @@ class FileIndex:
         """Write one batch of documents; every item must carry an id and a body."""
         if not self.exists():
             raise RejectedDocuments(f"index {self.index!r} does not exist")
-        bad = docs.where(F.col("doc_id").isNull() | F.col("doc").isNull()).limit(1).count()
-        if bad:
-            raise RejectedDocuments(f"batch {batch_id}: a document lacks its id or body")
-        overwrite_batch(docs, f"{self.path}/docs", batch_id, run)
+        # Checked as the rows are written, so the documents are computed once;
+        # a row without id or body fails its task and with it the batch.
+        complete = F.col("doc_id").isNotNull() & F.col("doc").isNotNull()
+        checked = docs.withColumn(
+            "doc_id",
+            F.when(complete, F.col("doc_id")).otherwise(
+                F.raise_error(F.lit(f"batch {batch_id}: a document lacks its id or body"))
+            ),
+        )
+        overwrite_batch(checked, f"{self.path}/docs", batch_id, run)
 
     def read(self) -> DataFrame:
         """The current documents: one per id, that of the latest write.
