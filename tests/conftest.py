@@ -40,3 +40,9 @@ def small() -> str:
 @pytest.fixture(scope="session")
 def medium() -> str:
     return os.path.join(data_dir(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_dir(), "odd")

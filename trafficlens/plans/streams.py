@@ -155,6 +155,23 @@ def preview_requests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Set-aside messages per topic and reason, as the streaming jobs report them.
+
+    The web detection job sets aside HTTP log messages that are not JSON
+    objects and requests that lack a method, GET uri or POST body; the
+    indexer sets aside access-log messages that do not decode.  Summed over
+    their per-batch reports, the counts reconcile with the batch quarantine
+    and set-aside queries: each message is reported once, in the batch that
+    first delivered it.
+    """
+    _, web = run_web_detection(spark, folder)
+    indexer = replay_settings(spark, "indexer")
+    run_indexer(spark, folder, settings=indexer)
+    reported = jobs.batch_set_aside(spark, web).unionByName(jobs.batch_set_aside(spark, indexer))
+    return reported.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("messages"))
+
+
 # ------------------------------------------------------------ relay and index
 
 

@@ -227,6 +227,16 @@ def batch_previews(spark: SparkSession, settings: StreamSettings) -> DataFrame:
     )
 
 
+def batch_set_aside(spark: SparkSession, settings: StreamSettings) -> DataFrame:
+    """``topic, partition, offset, reason, batch_id`` of every message a job set aside."""
+    rows = read_batches(
+        spark,
+        f"{settings.reports}/set_aside",
+        "topic STRING, partition INT, offset BIGINT, reason STRING",
+    )
+    return rows.select(*MESSAGE_KEY, "reason", "batch_id")
+
+
 # ------------------------------------------------------------ relay and index
 
 
