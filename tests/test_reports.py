@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
-from trafficlens.plans import access, http
+from trafficlens.plans import access, http, jobs
 
 
 def _key(r):
@@ -95,3 +95,15 @@ def test_late_requests_threshold(spark, small):
     rows = http.late_requests(spark, small).collect()
     assert all(r["delay_s"] > 300 for r in rows)
     assert len({_key(r) for r in rows}) == len(rows)
+
+
+def test_trained_vs_fixed_agreement_counts(spark, small):
+    rows = {r["detector"]: r for r in jobs.trained_vs_fixed_agreement(spark, small).collect()}
+    requests = http.filter_requests(spark, small).count()
+    fixed = Counter(r["alarm_type"] for r in http.detect_all_alerts(spark, small).collect())
+    for detector, alarm in (("sqli", "SqlInjection"), ("xss", "Xss")):
+        r = rows[detector]
+        assert r["requests"] == requests
+        assert r["both_alert"] + r["trained_only"] + r["fixed_only"] + r["neither"] == requests
+        assert r["both_alert"] + r["fixed_only"] == fixed[alarm]
+        assert r["agreement"] == round((r["both_alert"] + r["neither"]) / requests, 6)

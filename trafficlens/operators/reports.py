@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.functions.text import decode_utf8_lenient
+from trafficlens.operators.scoring import Model
 from trafficlens.operators.requests import filter_condition
 from trafficlens.sources.json_log import parse_request_time
 from trafficlens.sources.topics import MESSAGE_KEY
@@ -182,3 +183,36 @@ def alerts_by_hour(alerts_with_ts: DataFrame) -> DataFrame:
         .groupBy("hour", "alarm_type")
         .agg(F.count(F.lit(1)).alias("alerts"))
     )
+
+
+def model_agreement(featurized: DataFrame, pairs: dict[str, tuple[Model, Model, str]]) -> DataFrame:
+    """How often two models of each detector raise the same verdict.
+
+    ``pairs`` maps a detector to ``(first, second, features column)``.  Each
+    featurized request becomes one row per detector with both verdicts,
+    computed in the same projection (no join), and one aggregation keyed
+    by detector counts them; it combines map-side into a handful of rows.
+    Returns per detector: requests, both_alert, first_only, second_only,
+    neither and the agreement share.
+    """
+    verdicts = F.array(
+        *[
+            F.struct(
+                F.lit(detector).alias("detector"),
+                (first.margin(F.col(col)) > 0).alias("first"),
+                (second.margin(F.col(col)) > 0).alias("second"),
+            )
+            for detector, (first, second, col) in pairs.items()
+        ]
+    )
+    rows = featurized.select(F.inline(verdicts))
+    first, second = F.col("first"), F.col("second")
+    counts = rows.groupBy("detector").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(first & second).alias("both_alert"),
+        F.count_if(first & ~second).alias("first_only"),
+        F.count_if(~first & second).alias("second_only"),
+        F.count_if(~first & ~second).alias("neither"),
+    )
+    agreement = F.round((F.col("both_alert") + F.col("neither")) / F.col("requests"), 6)
+    return counts.withColumn("agreement", agreement)

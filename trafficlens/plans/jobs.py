@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens import tables
-from trafficlens.operators import evaluation
+from trafficlens.operators import evaluation, reports, requests
+from trafficlens.operators.scoring import load_model
 from trafficlens.plans import corpus, streams
 from trafficlens.plans.access import DEFAULT_INDEX, DEFAULT_RELAY_TOPIC
 from trafficlens.session import scratch_path
-from trafficlens.sources.topics import read_topic_stream
+from trafficlens.sources import json_log
+from trafficlens.sources.topics import MESSAGE_KEY, read_topic_stream
 from trafficlens.streaming import jobs as stream_jobs
 from trafficlens.streaming.sinks import FileIndex
 
@@ -137,3 +139,46 @@ def web_detection_job(spark: SparkSession, folder: str, seed: int = corpus.DEFAU
     return sink.read().select("index", "doc_id", "alarm_type", "doc").join(
         F.broadcast(rates), "alarm_type", "left"
     )
+
+
+def trained_vs_fixed_agreement(spark: SparkSession, folder: str, seed: int = corpus.DEFAULT_SEED) -> DataFrame:
+    """Per detector, how often a freshly trained model and the fixed web
+    model agree on the HTTP log's filtered requests.
+
+    Both detectors are trained on the corpus's training part (as in
+    :func:`web_detection_job`); every filtered request is then featurized
+    once and scored by the four models in one pass.  A low agreement with
+    many ``trained_only`` alerts says retraining would change what the
+    stream reports.
+    """
+    store = scratch_path(spark, "models")
+    corpus.train_detectors(spark, folder, seed=seed, store=store).count()
+    models = tables.load(spark, folder, tables.MODEL_TABLE)
+    pairs = {
+        "sqli": (
+            evaluation.load_saved_model(spark, store, "sqli_trained"),
+            load_model(models, "sqli_web_v1"),
+            "sql_features",
+        ),
+        "xss": (
+            evaluation.load_saved_model(spark, store, "xss_trained"),
+            load_model(models, "xss_web_v1"),
+            "xss_features",
+        ),
+    }
+    messages = tables.load_topic(spark, folder, tables.HTTP_TOPIC_TABLE)
+    accepted = json_log.accepted(json_log.classify_messages(messages))
+    featurized = (
+        requests.featurize_requests(requests.filter_requests(accepted, 1, 1))
+        .select(*MESSAGE_KEY, "sql_features", "xss_features")
+        .dropDuplicates(MESSAGE_KEY)
+    )
+    return reports.model_agreement(featurized, pairs).select(
+        "detector",
+        "requests",
+        "both_alert",
+        F.col("first_only").alias("trained_only"),
+        F.col("second_only").alias("fixed_only"),
+        "neither",
+        "agreement",
+    )
