@@ -109,16 +109,20 @@ def sensor_alert_rate(filtered: DataFrame, alerts: DataFrame) -> DataFrame:
 
     A sensor whose traffic is mostly attacks stands out by its rate even when
     another sensor carries most of the volume.  As in :func:`sensor_volume`,
-    each input row becomes a tagged row (``r`` a filtered request, ``a`` a
-    request with any alert, or the alarm type), copies are removed per
-    (message, tag) and one aggregation keyed by sensor counts the tags, so
-    the hottest sensor is combined map-side and never joined.
+    each filtered request becomes a row tagged ``r`` and each alert two rows
+    (``a``, a request with any alert, and its alarm type) from one read of
+    the alerts; copies are removed per (message, tag) and one aggregation
+    keyed by sensor counts the tags, so the hottest sensor is combined
+    map-side and never joined.
     """
     sensor = decode_utf8_lenient(F.col("key")).alias("sensor")
     tagged = (
         filtered.select(*MESSAGE_KEY, sensor, F.lit("r").alias("tag"))
-        .unionByName(alerts.select(*MESSAGE_KEY, sensor, F.lit("a").alias("tag")))
-        .unionByName(alerts.select(*MESSAGE_KEY, sensor, F.col("alarm_type").alias("tag")))
+        .unionByName(
+            alerts.select(
+                *MESSAGE_KEY, sensor, F.explode(F.array(F.lit("a"), F.col("alarm_type"))).alias("tag")
+            )
+        )
         .dropDuplicates([*MESSAGE_KEY, "tag"])
     )
     tag = F.col("tag")
