@@ -152,7 +152,9 @@ def trained_vs_fixed_agreement(spark: SparkSession, folder: str, seed: int = cor
     stream reports.
     """
     store = scratch_path(spark, "models")
-    corpus.train_detectors(spark, folder, seed=seed, store=store).count()
+    # Fitting writes both models to the store; the hold-out report it
+    # returns is left unevaluated.
+    corpus.train_detectors(spark, folder, seed=seed, store=store)
     models = tables.load(spark, folder, tables.MODEL_TABLE)
     pairs = {
         "sqli": (
