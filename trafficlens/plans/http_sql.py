@@ -296,3 +296,14 @@ FROM a GROUP BY 1, 2"""
 
 QUERIES["late_requests"] = LATE_REQUESTS
 QUERIES["alerts_by_hour"] = ALERTS_BY_HOUR
+
+REQUESTS_SET_ASIDE = f"""WITH {ACCEPTED_CTE}
+SELECT topic, partition, "offset", http_type, method,
+  CASE WHEN method IS NULL THEN 'missing_method'
+       WHEN method = 'GET' AND uri IS NULL THEN 'missing_uri'
+       WHEN method = 'POST' AND data IS NULL THEN 'missing_data' END AS reason
+FROM acc
+WHERE http_type = 'Request'
+  AND (method IS NULL OR (method = 'GET' AND uri IS NULL) OR (method = 'POST' AND data IS NULL))"""
+
+QUERIES["requests_set_aside"] = REQUESTS_SET_ASIDE
