@@ -307,3 +307,17 @@ WHERE http_type = 'Request'
   AND (method IS NULL OR (method = 'GET' AND uri IS NULL) OR (method = 'POST' AND data IS NULL))"""
 
 QUERIES["requests_set_aside"] = REQUESTS_SET_ASIDE
+
+DOUBLE_ENCODING_GAP = f"""WITH
+a AS (SELECT DISTINCT topic, partition, "offset", TRUE AS one FROM ({DETECT_ALL}) d
+      WHERE alarm_type = 'SqlInjection'),
+b AS (SELECT DISTINCT topic, partition, "offset", TRUE AS two FROM ({SCORE_SAVED}) s WHERE positive)
+SELECT topic, partition, "offset", COALESCE(one, FALSE) AS "single", COALESCE(two, FALSE) AS "double"
+FROM a FULL OUTER JOIN b USING (topic, partition, "offset")
+WHERE COALESCE(one, FALSE) <> COALESCE(two, FALSE)"""
+
+#: Every delivered row of the HTTP topic, copies included.
+READ_TOPIC = """SELECT key, value, topic, partition, "offset", timestamp FROM http_messages"""
+
+QUERIES["double_encoding_gap"] = DOUBLE_ENCODING_GAP
+QUERIES["read_topic"] = READ_TOPIC
