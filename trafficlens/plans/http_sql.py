@@ -321,3 +321,14 @@ READ_TOPIC = """SELECT key, value, topic, partition, "offset", timestamp FROM ht
 
 QUERIES["double_encoding_gap"] = DOUBLE_ENCODING_GAP
 QUERIES["read_topic"] = READ_TOPIC
+
+JSON_FIELD_INVENTORY = f"""WITH {ACCEPTED_CTE},
+k AS (SELECT DISTINCT topic, partition, "offset", t, unnest(json_keys(t)) AS field FROM acc),
+v AS (SELECT field, json_type(t, '$."' || field || '"') AS jt FROM k)
+SELECT field,
+  CASE jt WHEN 'NULL' THEN 'null' WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+          WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS value_type,
+  COUNT(*) AS messages
+FROM v GROUP BY 1, 2"""
+
+QUERIES["json_field_inventory"] = JSON_FIELD_INVENTORY
