@@ -7,20 +7,25 @@ special case, as a node's neighbours are only ever reduced to their minimum, nev
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.llm.storage import stored
 
 
+def _centres(edges: DataFrame, least: Column) -> DataFrame:
+    """One row for each node; stored, so that Spark can split a hub's edges when they are joined with it."""
+    return stored(edges.groupBy("high").agg(least.alias("centre")), "centres")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    centre = both.groupBy("high").agg(F.least("high", F.min("low")).alias("centre"))
+    centre = _centres(both, F.least("high", F.min("low")))
     return both.join(centre, "high").where("low > high").select(F.col("low").alias("high"), F.col("centre").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    centre = edges.groupBy("high").agg(F.min("low").alias("centre"))
+    centre = _centres(edges, F.min("low"))
     moved = edges.join(centre, "high").where("low <> centre").select(F.col("low").alias("high"), F.col("centre").alias("low"))
     return moved.union(centre.select("high", F.col("centre").alias("low")))
 

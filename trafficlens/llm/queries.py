@@ -6,16 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm.decontamination import benchmark_overlap
+from trafficlens.llm.main_text import extract_main_text
 from trafficlens.llm.packing import pack_pieces
 from trafficlens.llm.quality import PassageAttention, score_quality, train_quality
 from trafficlens.llm.secret_scan import find_secrets
 from trafficlens.llm.similarity_join import similarity_groups
 from trafficlens.llm.token_pieces import token_pieces
+from trafficlens.llm.top_vectors import top_vectors
+from trafficlens.llm.url_rules import Rule, judge_urls
 from trafficlens.session import ship_package
 from trafficlens.tables import load
 
 #: A document is taken for good from this score on.
 GOOD_QUALITY = 0.7
+PAGE_RULES = (Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/"))
 
 
 def _fold(folds: int) -> Column:
@@ -29,6 +33,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_pieces(token_pieces(load(spark, folder, "documents"), with_ids=False))
 
 
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product with each fiftieth vector."""
+    ship_package(spark)
+    return top_vectors(load(spark, folder, "embeddings"), "vec_id % 50 = 0")
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of texts that share at least 80 % of their five-word shingles."""
     ship_package(spark)
@@ -62,6 +72,17 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    ship_package(spark)
+    return extract_main_text(load(spark, folder, "pages"), ["page_id", "url"]).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed, by PAGE_RULES or by what they say of its aliases."""
+    return judge_urls(load(spark, folder, "pages"), PAGE_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The places of secrets in every document, with counts and a digest of those found by pattern."""
     ship_package(spark)
