@@ -57,15 +57,12 @@ def plain_url(url: Column) -> Column:
 def _named_targets(html: Column) -> Column:
     """Addresses that a page names as its canonical url or sends the reader on to."""
 
-    def attribute(tag: Column, name: str) -> Column:
-        return F.regexp_extract(tag, rf"""(?i)\b{name}\s*=\s*["']?([^"'<>]*)""", 1)
-
-    links = F.filter(F.regexp_extract_all(html, F.lit(r"(?i)<link\s[^<>]*>"), F.lit(0)), lambda t: F.lower(F.trim(attribute(t, "rel"))) == "canonical")
-    sent = F.filter(F.regexp_extract_all(html, F.lit(r"(?i)<meta\s[^<>]*>"), F.lit(0)), lambda t: F.lower(F.trim(attribute(t, "http-equiv"))) == "refresh")
-    return F.concat(
-        F.transform(links, lambda t: F.trim(F.regexp_extract(t, r"""(?i)\bhref\s*=\s*["']?([^"'\s<>]*)""", 1))),
-        F.transform(sent, lambda t: F.trim(F.regexp_extract(t, r"""(?i)\burl\s*=\s*["']?([^"'\s<>]*)""", 1))),
-    )
+    def value(tag: Column, name: str) -> Column:
+        return F.regexp_extract(tag, rf"""(?i)\b{name}\s*=\s*["']?\s*([^\s"'<>]*)""", 1)
+
+    links = F.filter(F.regexp_extract_all(html, F.lit(r"(?i)<link\s[^<>]*>"), F.lit(0)), lambda t: F.lower(value(t, "rel")) == "canonical")
+    sent = F.filter(F.regexp_extract_all(html, F.lit(r"(?i)<meta\s[^<>]*>"), F.lit(0)), lambda t: F.lower(value(t, "http-equiv")) == "refresh")
+    return F.concat(F.transform(links, lambda t: value(t, "href")), F.transform(sent, lambda t: value(t, "url")))
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
