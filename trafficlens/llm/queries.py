@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm.decontamination import benchmark_overlap
+from trafficlens.llm.language_model import score_texts, train_language_model
 from trafficlens.llm.main_text import extract_main_text
 from trafficlens.llm.packing import pack_pieces
 from trafficlens.llm.quality import PassageAttention, score_quality, train_quality
@@ -24,7 +25,7 @@ PAGE_RULES = (Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), R
 
 def _fold(folds: int) -> Column:
     """The fold of a document, by a checksum of its id; documents of fold 2 are held out."""
-    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(folds))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,6 +40,14 @@ def best_matches(spark: SparkSession, folder: str) -> DataFrame:
     return top_vectors(load(spark, folder, "embeddings"), "vec_id % 50 = 0")
 
 
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document's text is, by a model learned without the held-out documents."""
+    ship_package(spark)
+    documents = load(spark, folder, "documents")
+    scores = score_texts(documents, *train_language_model(documents.where(_fold(7) != 2)), ["doc_id"])
+    return scores.withColumn("held_out", _fold(7) == 2)
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of texts that share at least 80 % of their five-word shingles."""
     ship_package(spark)
