@@ -29,6 +29,8 @@ WIDTH, OWN_CELLS = 32, 768
 BUCKETS = 1 << 15
 ROUNDS, RATE, STEP_TOKENS = 3, 0.5, 8192
 FEW = 5
+#: Tokens for one learner in a round; there are fewer only where cores would be idle.
+LEARNER_TOKENS = 2_000_000
 #: Words whose counts every task holds; those of the others are joined.
 HELD_WORDS = 1 << 19
 #: Distinct words that a task counts before it passes them on.
@@ -224,6 +226,7 @@ def train_language_model(documents: DataFrame) -> tuple[WordModel, DataFrame]:
     counts = stored(count_words(documents), "word-counts")
     model = _starting_model(counts)
     context, seen = documents.sparkSession.sparkContext, np.zeros((2, BUCKETS), np.float32)
+    learners = max(context.defaultParallelism, model.tokens // ROUNDS // LEARNER_TOKENS)
     for number in range(ROUNDS if model.tokens else 0):
         start = context.broadcast((model, seen))
 
@@ -237,7 +240,7 @@ def train_language_model(documents: DataFrame) -> tuple[WordModel, DataFrame]:
             yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], ["weights", "seen"])
 
         share = documents.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == number).select("text")
-        learned = share.mapInArrow(run, "weights binary, seen binary").rdd.map(
+        learned = share.coalesce(learners).mapInArrow(run, "weights binary, seen binary").rdd.map(
             lambda r: (np.frombuffer(r[0], np.float16).reshape(2, BUCKETS, WIDTH), np.frombuffer(r[1], np.float32).reshape(2, BUCKETS))
         )
         weights, used = learned.treeReduce(_mean, depth=4)
