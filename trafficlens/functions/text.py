@@ -34,6 +34,7 @@ URL_PATTERN = (
 # the information separators U+001C-U+001F, space, NEL, no-break space and the
 # Unicode space separators (category Zs).
 WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x20\x85\xA0\p{Zs}]"
+WHITESPACE = "\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u202f\u205f\u3000"
 
 # One well-formed UTF-8 multi-byte sequence, written over the Latin-1 view of
 # the bytes (one character per byte).
@@ -112,9 +113,7 @@ def byte_view(s: Column | str) -> Column:
 
 def strip_whitespace(s: Column | str) -> Column:
     """Remove white space (see ``WHITESPACE_CLASS``) from both ends."""
-    return F.regexp_replace(
-        _col(s), rf"\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z", ""
-    )
+    return F.btrim(_col(s), F.lit(WHITESPACE))
 
 
 def is_blank(s: Column | str) -> Column:

@@ -19,12 +19,18 @@ from pyspark.sql import types as T
 
 from trafficlens.operators.alerts import message_doc_id, prune_empty
 
-ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
+
+def iso_instant(ts: Column) -> Column:
+    """A timestamp as ISO-8601 UTC text with microseconds, whatever the session's time zone."""
+    micros = F.unix_micros(ts)
+    seconds = F.floor(micros / F.lit(1_000_000).cast("decimal(7)")).cast("long")
+    clock = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.concat(F.replace(clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("."), F.lpad(F.pmod(micros, F.lit(1_000_000)).cast("string"), 6, "0"), F.lit("Z"))
 
 
 def _variant(c: Column, dt: T.DataType) -> Column:
     if isinstance(dt, T.TimestampType):
-        return F.date_format(c, ISO_INSTANT).cast("variant")
+        return iso_instant(c).cast("variant")
     if isinstance(dt, T.BinaryType):
         return F.lower(F.hex(c)).cast("variant")
     if isinstance(dt, T.StructType) and all(f.name.startswith("member") for f in dt.fields):

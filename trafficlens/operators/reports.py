@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trafficlens.functions.text import decode_utf8_lenient
 from trafficlens.operators.scoring import Model
 from trafficlens.operators.requests import filter_condition
-from trafficlens.sources.json_log import parse_request_time
+from trafficlens.sources.json_log import parse_request_time, utc_hour
 from trafficlens.sources.topics import MESSAGE_KEY
 
 #: Nominal entries (log2) of the theta sketch behind distinct-count estimates.
@@ -181,7 +181,7 @@ def mirrored_requests(accepted: DataFrame) -> DataFrame:
 
 def alerts_by_hour(alerts_with_ts: DataFrame) -> DataFrame:
     """Alerts per request-time hour (UTC) and alarm type."""
-    hour = F.date_trunc("hour", parse_request_time(F.col("ts")))
+    hour = utc_hour(parse_request_time(F.col("ts")))
     return (
         alerts_with_ts.select(hour.alias("hour"), "alarm_type")
         .groupBy("hour", "alarm_type")

@@ -32,7 +32,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficlens.operators.scoring import EXPONENTS, MODEL_COLUMNS, margin_expression
+from trafficlens.operators.scoring import EXPONENTS, MAX_TERMS, MODEL_COLUMNS, margin_expression
 from trafficlens.sources.corpus import ATTACK_LABELS
 
 N_FEATURES = 6
@@ -193,8 +193,10 @@ def terms_of(model_rows: list) -> tuple:
 
 
 def collect_model(table: DataFrame) -> tuple:
-    """The terms of one fitted coefficient table (at most 57 rows)."""
-    rows = table.select(*MODEL_COLUMNS).limit(200).collect()
+    """The terms of one fitted coefficient table; fails on more than a model can have."""
+    rows = table.select(*MODEL_COLUMNS).limit(MAX_TERMS + 1).collect()
+    if len(rows) > MAX_TERMS:
+        raise ValueError(f"the table has more than {MAX_TERMS} monomials")
     return terms_of(rows)
 
 

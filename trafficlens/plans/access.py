@@ -16,6 +16,7 @@ from trafficlens.functions.text import is_chinese as _is_chinese
 from trafficlens.operators import documents, requests
 from trafficlens.operators.detection import WEB_SQLI_MODEL, WEB_XSS_MODEL
 from trafficlens.operators.scoring import load_model, raised_alerts, score_both
+from trafficlens.session import ship_package
 from trafficlens.sources import avro, json_log
 from trafficlens.sources import topics as topics_src
 from trafficlens.sources.topics import MESSAGE_KEY
@@ -73,19 +74,11 @@ def encode_avro(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def avro_schema_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark column layout of every writer schema in the schema table.
-
-    The schema table holds one row per topic, a small fixed set; each schema
-    is mapped where it is read.
-    """
-    rows = tables.load(spark, folder, tables.SCHEMA_TABLE).select("schema_name", "schema_json")
-    out = []
-    for r in rows.limit(10000).collect():
-        for pos, field, type_text, nullable in avro.schema_columns(r["schema_json"]):
-            out.append((r["schema_name"], pos, field, type_text, nullable))
-    return spark.createDataFrame(
-        out, "schema_name STRING, position INT, field STRING, spark_type STRING, nullable BOOLEAN"
-    )
+    """Spark column layout of every writer schema in the schema table."""
+    ship_package(spark)
+    layout = F.udf(avro.schema_columns, "array<struct<position: int, field: string, spark_type: string, nullable: boolean>>")
+    schemas = tables.load(spark, folder, tables.SCHEMA_TABLE)
+    return schemas.select("schema_name", F.inline(layout("schema_json")))
 
 
 def relay_values(spark: SparkSession, folder: str, output_topic: str = DEFAULT_RELAY_TOPIC) -> DataFrame:
@@ -103,8 +96,9 @@ def index_documents(spark: SparkSession, folder: str, index: str = DEFAULT_INDEX
 
 def filter_external_gets(spark: SparkSession, folder: str) -> DataFrame:
     """External GETs whose raw URI payload is longer than 60 characters."""
-    records = decode_avro(spark, folder)
-    return requests.filter_external_gets(records).select(*MESSAGE_KEY, "event_id", "src_ip", "cs_uri")
+    decoded, _ = _decoded(spark, folder)
+    external = requests.filter_external_gets(avro.decoded_records(decoded))  # copies are equal, so only the few rows left are shuffled
+    return external.select(*MESSAGE_KEY, "event_id", "src_ip", "cs_uri").dropDuplicates(MESSAGE_KEY)
 
 
 def featurize_access_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -234,13 +234,8 @@ def train_detectors(
 
 
 def save_load_model(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Save every model of the detector table, then load each back by id."""
+    """Save every model of the detector table, then load them back."""
     models = tables.load(spark, folder, tables.MODEL_TABLE)
     store = store or scratch_path(spark, "models")
     evaluation.save_models(models, store)
-    ids = [r["model_id"] for r in models.select("model_id").distinct().limit(10000).collect()]
-    loaded = [evaluation.load_model_table(spark, store, m) for m in sorted(ids)]
-    out = loaded[0]
-    for df in loaded[1:]:
-        out = out.unionByName(df)
-    return out
+    return evaluation.load_model_tables(spark, store)

@@ -8,6 +8,7 @@ batch interval and the Spark resources.  Resources belong to the session
 Example::
 
     {"job": "web_detection", "folder": "s3://bucket/topics",
+     "state": "s3://bucket/jobs/web-detection", "batch_files": 100,
      "index": "web-alerts", "batch_interval": "20 seconds",
      "resources": {"executors": 200, "executor_cores": 4,
                    "executor_memory": "8g", "driver_memory": "4g"}}
@@ -44,6 +45,11 @@ class JobConfig:
     model_store: str | None = None
     batch_interval: str = stream_jobs.BATCH_INTERVAL
     replay: bool = True
+    #: Folder of the job's checkpoint, reports and output.  A job started again
+    #: with the same one goes on where it stopped; without it each start is new.
+    state: str | None = None
+    #: Most topic files in one batch.
+    batch_files: int | None = None
     resources: dict = field(default_factory=dict)
 
     @classmethod
@@ -72,31 +78,36 @@ def _settings(spark: SparkSession, cfg: JobConfig, name: str) -> stream_jobs.Str
         settings.trigger = "interval"
         settings.no_data_batches = True
     settings.interval = cfg.batch_interval
+    if cfg.state:
+        settings.checkpoint, settings.reports = f"{cfg.state}/checkpoint", f"{cfg.state}/reports"
     return settings
 
 
 def start_job(spark: SparkSession, config: dict | str) -> DataFrame:
     """Run the named job and return its sink read back."""
     cfg = JobConfig.parse(config)
+    topic = tables.ACCESS_TOPIC_TABLE if cfg.job in ("relay", "index") else tables.HTTP_TOPIC_TABLE
+    stream = read_topic_stream(spark, tables.table_path(cfg.folder, topic), cfg.batch_files)
+    output = f"{cfg.state}/output" if cfg.state else None
     if cfg.job == "relay":
         path = streams.run_relay(
-            spark, cfg.folder, settings=_settings(spark, cfg, "relay"), output_topic=cfg.output_topic
+            spark, cfg.folder, output, _settings(spark, cfg, "relay"), stream, cfg.output_topic
         )
         return stream_jobs.read_relayed(spark, path)
     if cfg.job == "index":
         sink = streams.run_indexer(
-            spark, cfg.folder, cfg.index or DEFAULT_INDEX, settings=_settings(spark, cfg, "indexer")
+            spark, cfg.folder, cfg.index or DEFAULT_INDEX, settings=_settings(spark, cfg, "indexer"), stream=stream, index_root=output
         )
         return sink.read()
     if cfg.job == "web_detection":
         sink, _ = streams.run_web_detection(
             spark, cfg.folder, cfg.index or streams.WEB_ALERT_INDEX,
-            settings=_settings(spark, cfg, "web-detection"),
+            settings=_settings(spark, cfg, "web-detection"), stream=stream, index_root=output,
         )
         return sink.read()
     sink, _ = streams.run_sqli_detection(
         spark, cfg.folder, cfg.index or streams.SQLI_ALERT_INDEX,
-        settings=_settings(spark, cfg, "sqli-detection"), model_store=cfg.model_store,
+        settings=_settings(spark, cfg, "sqli-detection"), stream=stream, index_root=output, model_store=cfg.model_store,
     )
     return sink.read()
 

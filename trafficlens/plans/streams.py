@@ -18,7 +18,7 @@ from trafficlens.operators.evaluation import load_saved_model, save_models
 from trafficlens.operators.scoring import load_model
 from trafficlens.plans.access import DEFAULT_INDEX, DEFAULT_RELAY_TOPIC, topic_schema
 from trafficlens.session import scratch_path
-from trafficlens.sources.json_log import parse_request_time
+from trafficlens.sources.json_log import parse_request_time, utc_hour
 from trafficlens.sources.topics import read_topic_stream
 from trafficlens.streaming import jobs
 from trafficlens.streaming.sinks import FileIndex
@@ -102,7 +102,7 @@ def alerts_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     own request hour whenever it arrives.
     """
     sink, _ = run_web_detection(spark, folder)
-    hour = F.date_trunc("hour", parse_request_time(F.col("ts")))
+    hour = utc_hour(parse_request_time(F.col("ts")))
     return (
         sink.read()
         .select(hour.alias("hour"), "alarm_type")

@@ -193,6 +193,8 @@ def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
         shift += 7
         if shift > 63:
             raise AvroError("varint too long")
+    if acc >> 64:
+        raise AvroError("varint beyond 64 bits")
     return (acc >> 1) ^ -(acc & 1), pos
 
 
@@ -256,16 +258,14 @@ def _reader(schema, named: dict):
     if kind == "long":
         if logical == "timestamp-micros":
 
-            def read_ts(buf, pos):
-                v, pos = _read_long(buf, pos)
-                return _EPOCH + _dt.timedelta(microseconds=v), pos
-
-            return read_ts
+            return _read_long  # Arrow takes microseconds, also beyond the years that datetime knows
         if logical == "timestamp-millis":
 
             def read_ts_ms(buf, pos):
                 v, pos = _read_long(buf, pos)
-                return _EPOCH + _dt.timedelta(milliseconds=v), pos
+                if not -(2**63) <= 1000 * v < 2**63:
+                    raise AvroError("timestamp out of range")
+                return 1000 * v, pos
 
             return read_ts_ms
         return _read_long
@@ -423,7 +423,8 @@ def _writer(schema, named: dict):
     if kind == "boolean":
         return lambda value, out: out.append(1 if value else 0)
     if kind in ("int", "long"):
-        if logical == "timestamp-micros":
+        if logical in ("timestamp-micros", "timestamp-millis"):
+            unit = 1 if logical == "timestamp-micros" else 1000
 
             def write_ts(value, out):
                 if isinstance(value, _dt.datetime):
@@ -431,7 +432,7 @@ def _writer(schema, named: dict):
                         value = value.replace(tzinfo=_dt.timezone.utc)
                     delta = value - _EPOCH
                     value = (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
-                _write_long(int(value), out)
+                _write_long(int(value) // unit, out)
 
             return write_ts
         return lambda value, out: _write_long(int(value), out)
@@ -596,7 +597,9 @@ def encode_records(records: DataFrame, schema_json: str, keep: list[str] | None
     """
     keep = list(keep if keep is not None else MESSAGE_KEY)
     record_type = record_struct(schema_json)
-    in_cols = [*keep, F.struct(*[F.col(f.name) for f in record_type.fields]).alias("record")]
+    # as numbers, for Python's dates end with the year 9999
+    values = [F.unix_micros(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name) for f in record_type.fields]
+    in_cols = [*keep, F.struct(*values).alias("record")]
     staged = records.select(*in_cols)
     out_type = T.StructType(
         [staged.schema[c] for c in keep] + [T.StructField("value", T.BinaryType())]

@@ -13,13 +13,16 @@ failing the task:
   plain text, trailing garbage);
 * ``not_object``   -- a JSON array, string, number, boolean or null.
 
-The check for "exactly one JSON text" parses ``[`` value ``]`` and requires
-an array of one element: the parser would otherwise stop after the first
-value and ignore whatever follows it.
+The check for "exactly one JSON text" parses ``[`` value ``,"mark"]`` and
+requires an array of the value and the mark: the parser stops where the first
+text ends and ignores whatever follows it.  The mark is new for each query, so
+no value can hold it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,25 +33,27 @@ from trafficlens.sources.topics import MESSAGE_KEY
 STRING_FIELDS = ("http_type", "method", "uri", "data", "src_ip", "sensor", "ts")
 
 
-def _parse_columns(value: Column) -> dict[str, Column]:
-    """UTF-8 validity and the value parsed inside a one-element array."""
+def _parse_columns(value: Column, mark: str) -> dict[str, Column]:
+    """UTF-8 validity and the value parsed inside an array that ends with the mark."""
     valid_utf8 = F.is_valid_utf8(value)
     text = F.when(valid_utf8, value.cast("string"))
     return {
         "_utf8": valid_utf8,
-        "_wrapped": F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))),
+        "_wrapped": F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{mark}"]'))),
     }
 
 
-def _classify_columns(value: Column, valid_utf8: Column, wrapped: Column) -> tuple[Column, Column]:
+def _classify_columns(value: Column, valid_utf8: Column, wrapped: Column, mark: str) -> tuple[Column, Column]:
     """(reason, record) from the parsed columns."""
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
+    second = F.try_variant_get(wrapped, "$[1]", "string")
+    third = F.try_variant_get(wrapped, "$[2]", "variant")
+    one_text = first.isNotNull() & second.eqNullSafe(F.lit(mark)) & third.isNull()
     record = F.try_variant_get(wrapped, "$[0]", "map<string,variant>")
     reason = (
         F.when(value.isNull(), F.lit("null_value"))
         .when(~valid_utf8, F.lit("invalid_utf8"))
-        .when(wrapped.isNull() | first.isNull() | second.isNotNull(), F.lit("invalid_json"))
+        .when(~one_text, F.lit("invalid_json"))
         .when(record.isNull(), F.lit("not_object"))
     )
     return reason, record
@@ -64,8 +69,9 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     apply_required_conf(messages.sparkSession)
     from trafficlens.operators.requests import materialize
 
-    parsed = materialize(messages, _parse_columns(F.col("value")))
-    reason, record = _classify_columns(F.col("value"), F.col("_utf8"), F.col("_wrapped"))
+    mark = uuid.uuid4().hex
+    parsed = materialize(messages, _parse_columns(F.col("value"), mark))
+    reason, record = _classify_columns(F.col("value"), F.col("_utf8"), F.col("_wrapped"), mark)
     staged = materialize(parsed, {"reason": reason, "record": record})
     return staged.withColumn("record", F.when(F.col("reason").isNull(), F.col("record"))).drop(
         "_utf8", "_wrapped"
@@ -143,7 +149,24 @@ def json_field_inventory(accepted_messages: DataFrame) -> DataFrame:
     )
 
 
+#: Date, hours and minutes, seconds, and the offset's hours and minutes.
+_INSTANT = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?(?:Z|([+-]\d{2}):?(\d{2})?)?$"
+
+
 def parse_request_time(ts: Column) -> Column:
-    """ISO-8601 text to a timestamp: 'Z' or an offset, no zone meaning UTC
-    (the session time zone is pinned to UTC); unparseable text gives null."""
-    return F.try_to_timestamp(ts)
+    """An ISO-8601 instant to a timestamp, whatever the session's time zone.
+
+    No zone means UTC; seconds may be missing.  Other text gives null.
+    """
+    date, minutes, seconds, hours_off, minutes_off = (F.regexp_extract(ts, _INSTANT, k) for k in range(1, 6))
+
+    def given(part: Column, default: str) -> Column:
+        return F.when(part == "", F.lit(default)).otherwise(part)
+
+    text = F.concat(date, F.lit("T"), minutes, given(seconds, ":00"), given(hours_off, "+00"), F.lit(":"), given(minutes_off, "00"))
+    return F.when(ts.rlike(_INSTANT), text.try_cast("timestamp"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The start of the UTC hour of a timestamp."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)

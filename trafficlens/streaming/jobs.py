@@ -6,11 +6,10 @@ folder of topic files with the same six columns), with a checkpoint that
 keeps the consumed offsets, so a stopped job restarts where it left off.
 
 Redelivered copies of a message are identical rows, so each stream first
-drops repeated (topic, partition, offset) keys within a watermark on
-arrival time: state stays bounded by the watermark delay, no message is
-ever dropped as late, and a copy arriving in a later batch adds nothing.  Within a batch, decoding, filters,
-features and scores are narrow transformations; no row is shuffled before
-the sinks.
+drops repeated (topic, partition, offset) keys.  No message is ever dropped as
+late, and a copy adds nothing, however late it comes.  Within a batch, decoding,
+filters, features and scores are narrow transformations; no row is shuffled
+before the sinks.
 
 Sinks replace their output per batch id (see :mod:`trafficlens.streaming.sinks`),
 so a batch replayed after a failure rewrites the same rows.
@@ -35,10 +34,6 @@ from trafficlens.streaming.sinks import overwrite_batch, read_batches, run_name
 #: The processing-time batch interval of every job.
 BATCH_INTERVAL = "20 seconds"
 
-#: How long (in arrival time) a message's key is remembered, so that a
-#: redelivered copy arriving within it adds nothing.
-DEDUP_WATERMARK = "24 hours"
-
 PREVIEW_ROWS = 100
 
 
@@ -50,7 +45,8 @@ class StreamSettings:
     reports: str
     trigger: str = "interval"  # "interval" or "available_now"
     interval: str = BATCH_INTERVAL
-    dedup_watermark: str = DEDUP_WATERMARK
+    #: How long in arrival time a message's key is remembered; None: for good.
+    dedup_watermark: str | None = None
     print_batches: bool = False
     #: Run a batch without new input to move the watermark on.  A replay to
     #: the end of a topic turns it off: its last batch would only evict
@@ -84,16 +80,19 @@ class StreamSettings:
                 spark.conf.set(key, before)
 
 
-def deduplicated(stream: DataFrame, watermark: str = DEDUP_WATERMARK) -> DataFrame:
+def deduplicated(stream: DataFrame, watermark: str | None = None) -> DataFrame:
     """Drop redelivered copies of a message across micro-batches.
 
-    The watermark runs on arrival time (the micro-batch timestamp), not on
+    Every key is remembered, which takes a few bytes a message in the state
+    store, unless a watermark bounds that state.  The watermark runs on arrival time (the micro-batch timestamp), not on
     the broker timestamp: arrival time never goes back, so no message is
     ever discarded as late, however out of order its broker time is.  A
     message's key is remembered for ``watermark`` of arrival time, which
     bounds the state; a copy delivered even later passes again, and the
     keyed sinks (documents under deterministic ids) absorb it.
     """
+    if watermark is None:
+        return stream.dropDuplicates(MESSAGE_KEY)
     return (
         stream.withColumn("_arrival", F.current_timestamp())
         .withWatermark("_arrival", watermark)
@@ -253,9 +252,8 @@ def start_relay(
 ) -> StreamingQuery:
     """Decode and re-encode every decodable message into the output topic.
 
-    The output topic here is a folder written by Spark's file sink, whose
-    commit log makes each batch's output appear exactly once; with Kafka,
-    ``write.format("kafka")`` replaces it.  Keys are decoded (invalid UTF-8
+    The output topic here is a folder in which each batch replaces its own
+    output, so a repeated batch adds nothing.  Keys are decoded (invalid UTF-8
     bytes dropped) for the report but not forwarded; undecodable messages
     are set aside with a reason in the report folder.
     """
