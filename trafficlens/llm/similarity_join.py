@@ -232,7 +232,7 @@ def similarity_groups(documents: DataFrame, width: int = 5, percent: int = 80) -
         documents.mapInArrow(_describe(width), "doc_id long, n_shingles long, print binary, keys array<long>, bits binary"), "ngram-sets"
     )
     some = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    first = some.groupBy("print").agg(F.min("doc_id").alias("kept"))
+    first = stored(some.groupBy("print").agg(F.min("doc_id").alias("kept")), "first-of-equal")  # stored, so that Spark can split many copies in the join
     equal = stored(some.select("doc_id", "print").join(first, "print").select("doc_id", "kept"), "equal-sets")
     single = equal.where("doc_id = kept").select("doc_id").distinct()
 
