@@ -32,6 +32,15 @@ def test_later_batch_wins_per_id(spark):
     assert got == [("a", "new"), ("b", "old")]
 
 
+def test_later_run_wins_though_its_batches_start_again(spark):
+    ix = _index(spark, "runs")
+    ix.ensure()
+    for batch in range(2):
+        ix.write(spark.createDataFrame([("a", f"old {batch}")], SCHEMA), batch, "z")
+    ix.write(spark.createDataFrame([("a", "new")], SCHEMA), 0, "a")
+    assert [r["doc"] for r in ix.read().collect()] == ["new"]
+
+
 def test_document_without_body_fails_the_batch(spark):
     ix = _index(spark, "reject")
     ix.ensure()

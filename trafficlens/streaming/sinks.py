@@ -18,6 +18,7 @@ every item.
 from __future__ import annotations
 
 import hashlib
+import time
 import json
 import urllib.error
 import urllib.request
@@ -121,18 +122,16 @@ class FileIndex:
                 F.raise_error(F.lit(f"batch {batch_id}: a document lacks its id or body"))
             ),
         )
-        overwrite_batch(checked, f"{self.path}/docs", batch_id, run)
+        written = F.lit(time.time_ns() // 1000)
+        overwrite_batch(checked.withColumn("written", written), f"{self.path}/docs", batch_id, run)
 
     def read(self) -> DataFrame:
-        """The current documents: one per id, that of the latest write.
-
-        Documents written under one id by several runs are equal, so which
-        run's copy is kept does not change the result.
-        """
-        docs = read_batches(self.spark, f"{self.path}/docs", "doc_id STRING, doc STRING")
-        cols = [c for c in docs.columns if c not in ("doc_id", "batch_id", "run")]
+        """The current documents: one per id, that of the latest write,
+        whichever run wrote it."""
+        docs = read_batches(self.spark, f"{self.path}/docs", "doc_id STRING, doc STRING, written BIGINT")
+        cols = [c for c in docs.columns if c not in ("doc_id", "batch_id", "run", "written")]
         latest = docs.groupBy("doc_id").agg(
-            F.max_by(F.struct(*cols), F.struct("batch_id", "run")).alias("_d")
+            F.max_by(F.struct(*cols), F.struct("written", "batch_id", "run")).alias("_d")
         )
         return latest.select(F.lit(self.index).alias("index"), "doc_id", "_d.*")
 
