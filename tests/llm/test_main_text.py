@@ -23,6 +23,26 @@ def test_unmarked_article_with_siblings():
     assert main_text(page(body)) == "\n".join([line, line, "End.", line])
 
 
+def test_article_inside_a_form_or_a_named_frame():
+    long = "A sentence with commas, parts, and enough of them to count as text that people read. " * 3
+    text = f"<h1>Title</h1><p>{long}</p><p>End.</p>"
+    want = f"Title\n{long.strip()}\nEnd."
+    controls = "<select><option>one</select><button>Go</button>"
+    for frame in ('form id="aspnetForm"', 'div class="layout no-sidebar"', 'div class="content has-sidebar"', 'div id="page" class="with-comments"'):
+        end = f"</{frame.split()[0]}>"
+        assert main_text(page(f"<{frame}>{controls}<article>{text}</article>{end}<div>{long}</div>")) == want
+        assert main_text(page(f"<{frame}>{controls}<div>{text}</div>{end}<footer>{long}</footer>")) == want
+    assert main_text(page(f"<main><div class=has-sidebar><article>{text}</article></div></main>")) == want
+
+
+def test_boxes_stay_out_beside_a_short_article():
+    long = "Made-up words of a reader, with commas, and more of them than the article has. " * 9
+    short = "<h1>Title</h1><p>A short article, with a comma.</p>"
+    for box in (f"<div class=comments><article class=comment-body><p>{long}</p></article></div>", f"<div id=cookie-consent><p>{long}</p></div>", "<div class=related><article>Next</article></div>"):
+        for body in (f"<main>{short}{box}</main>", f"<div>{short}</div>{box}"):
+            assert main_text(page(body)) == "Title\nA short article, with a comma."
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<p></p>") == main_text("<script>x") == ""
     assert main_text("just text &lt;b> &#233;&nbsp; more") == "just text <b> é more"

@@ -3,7 +3,8 @@
 Each paragraph passes points for its length and commas to the elements around it, fewer to outer ones.
 An element's points are discounted by the share of its text that stands in links. The best element is
 the article; siblings with a good score of their own belong to it. Menus, forms, adverts and the like are left
-out whatever they score.
+out whatever they score, unless the article stands inside them: a form or a name such as "no-sidebar" can
+belong to the frame of a whole page.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ ENDS_OPEN = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr",
 #: What these enclose, an open element beyond them is not ended by.
 SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "main", "body", "select"}
 
-LEFT_OUT_TAGS = RAW | set("head nav footer aside form button select svg canvas object template dialog menu audio video".split())
+LEFT_OUT_TAGS = RAW | set("head nav footer aside button select svg canvas object template dialog menu audio video".split())
 LEFT_OUT_ROLES = set("navigation banner complementary contentinfo search dialog alert alertdialog menu menubar toolbar".split())
 #: Words in the class or id of elements that are not part of an article.
 LEFT_OUT_NAMES = set(
@@ -45,6 +46,8 @@ LEFT_OUT_NAMES = set(
     "nav navbar navigation newsletter notice notices pagination popup promo promoted promotion related replies respond share sharing sidebar signup "
     "skip social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+#: Names of boxes whose text can outweigh a short article.
+WORDY_NAMES = set("comment comments consent cookie cookies disqus gdpr replies respond".split())
 #: Left out of a page, though an article may open with one.
 HEADERS = {"header", "masthead"}
 
@@ -56,22 +59,37 @@ class Tree:
     tags: list[str] = field(default_factory=lambda: ["#page"])
     parents: list[int] = field(default_factory=lambda: [0])
     blocks: list[tuple[int, str, int]] = field(default_factory=list)  # element, text, characters in links
+    doubtful: dict[int, tuple[int, set[str]]] = field(default_factory=dict)  # by element: place in the page, names that speak against it
 
 
-def _left_out(tag: str, attributes: str, in_article: bool) -> bool:
+def _attributes(text: str) -> dict[str, str]:
+    return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(text)}
+
+
+def _left_out(tag: str, values: dict[str, str], in_article: bool) -> bool:
+    """Whether an element is no part of an article, whatever it holds."""
     if tag in LEFT_OUT_TAGS or (tag in HEADERS and not in_article):
         return True
-    if not attributes or tag in ARTICLES or tag in ("html", "body"):
+    if tag in ARTICLES or tag in ("html", "body"):
         return False
-    values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
     if "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", "").lower():
         return True
+    return values.get("role", "").lower() in LEFT_OUT_ROLES
+
+
+def _doubts(tag: str, values: dict[str, str], in_article: bool) -> set[str]:
+    """What speaks against an element that may still be the frame of the article."""
+    if tag in ("html", "body"):
+        return set()
     names = {x.lower() for x in _NAME_PARTS.findall(f"{values.get('class', '')} {values.get('id', '')}")}
-    return bool(names & LEFT_OUT_NAMES) or (bool(names & HEADERS) and not in_article) or values.get("role", "").lower() in LEFT_OUT_ROLES
+    return names & (LEFT_OUT_NAMES if in_article else LEFT_OUT_NAMES | HEADERS) | {tag} & {"form"}
 
 
-def parse(page: str) -> Tree:
-    """The block elements of a page with their text, without what never belongs to an article."""
+def parse(page: str, frames: set[int] | None = None) -> Tree:
+    """The block elements of a page with their text, without what never belongs to an article.
+
+    Doubtful elements are left out unless their places are among `frames`; without `frames` all are kept and listed.
+    """
     tree = Tree()
     opened = [("#page", 0, False, False)]  # tag, element, left out, in an article
     counts: dict[str, int] = {}
@@ -132,11 +150,19 @@ def parse(page: str) -> Tree:
             close_open(ENDS_OPEN.get(tag, set()) | {"p"})
             end_block()
         _, element, out, in_article = opened[-1]
-        out = out or _left_out(tag, found[3], in_article)
-        if tag not in INLINE and not out:
+        doubts: set[str] = set()
+        if not out:
+            values = _attributes(found[3])
+            out = _left_out(tag, values, in_article)
+            doubts = set() if out else _doubts(tag, values, in_article)
+            if frames is not None:
+                out = out or (bool(doubts) and tag not in ARTICLES and found.start() not in frames)
+        if not out and (tag not in INLINE or (doubts and frames is None)):
             tree.tags.append(tag)
             tree.parents.append(element)
             element = len(tree.tags) - 1
+            if doubts:
+                tree.doubtful[element] = found.start(), doubts
         opened.append((tag, element, out, in_article or tag in ARTICLES))
         counts[tag] = counts.get(tag, 0) + 1
     add(page[at:])
@@ -144,6 +170,39 @@ def parse(page: str) -> Tree:
     return tree
 
 
+def _frames(tree: Tree) -> set[int]:
+    """The places of doubtful elements that hold the article.
+
+    They hold a marked article, or most of the page's text outside links. Related pages and readers' comments
+    are often marked as articles too, so one counts only if it has no doubtful name and half the length of the
+    longest. Most of the text is more than half of it if the page's main heading is inside too or missing, else
+    nine tenths. A box with a wordy name must hold the heading or all of the text.
+    """
+    n = len(tree.tags)
+    size, longest, headed = [0] * n, [0] * n, [tag == "h1" for tag in tree.tags]
+    for element, text, linked in tree.blocks:
+        size[element] += len(text) - linked
+    for element in range(n - 1, 0, -1):
+        parent = tree.parents[element]
+        if tree.tags[element] in ARTICLES and element not in tree.doubtful:
+            if 2 * longest[element] < size[element]:  # else the article inside it stands for it
+                longest[element] = size[element]
+        size[parent] += size[element]
+        longest[parent] = max(longest[parent], longest[element])
+        headed[parent] |= headed[element]
+    found = set()
+    for element, (place, names) in tree.doubtful.items():
+        marked = longest[element] and 2 * longest[element] >= longest[0]
+        wordy = bool(names & WORDY_NAMES)
+        if headed[element] or not (wordy or headed[0]):
+            most = 2 * size[element] > size[0]
+        else:
+            most = size[element] >= (1 if wordy else 0.9) * size[0] > 0
+        if marked or most:
+            found.add(place)
+    return found
+
+
 def _article(tree: Tree) -> set[int]:
     """The elements that make up the article, without those inside them."""
     n = len(tree.tags)
@@ -181,6 +240,8 @@ def _article(tree: Tree) -> set[int]:
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks of text in page order, one to a line; empty if there is none."""
     tree = parse(page or "")
+    if tree.doubtful:
+        tree = parse(page, _frames(tree))
     if not tree.blocks:
         return ""
     kept = _article(tree)
