@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+import time
+
+import pytest
+
 from trafficlens.llm.main_text import extract_main_text, main_text
 
 FRAME = "<html><head><title>T</title><style>p{}</style></head><body>{}</body></html>"
@@ -55,6 +59,20 @@ def test_odd_pages():
     assert main_text('<a "' * 20_000 + "x").endswith("x")
 
 
+def test_long_attribute_values():
+    value = '<div class="x"><p>not text</p></div>' * 200
+    quoted = value.replace('"', "&quot;")
+    for attribute in (f"data-props='{value}'", f'srcdoc="{quoted}"'):
+        assert main_text(f"<article><h1>Title</h1><div {attribute}>One.</div><p>Two.</p></article>") == "Title\nOne.\nTwo."
+
+
+@pytest.mark.parametrize("unit", ['<a "', "<a '", '<a" "', "<a \"'", "<a '\"<b \"", '<a x="y" ', "<a\"'\" '", "<a ''\"<b '"])
+def test_unclosed_quotes_take_linear_time(unit):
+    start = time.process_time()
+    main_text(unit * 100_000 + "x")
+    assert time.process_time() - start < 10
+
+
 def test_columns_and_rows_stay(spark):
     rows = [(1, "u", "<p>a</p>", "old"), (1, "u", "<p>a</p>", "old"), (None, None, None, None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 
 from trafficlens.llm.text_columns import with_text_columns
 
+#: A tag's name holds no quotes, so that of all starts of tags no more than three are read across the same place.
 _TOKEN = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))"""
-    r"""|(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+|(?:[^<>"']++|"[^"]{0,2000}+"|'[^']{0,2000}+')*+|[^<>]*+)>"""
+    r"""|(/?)([a-zA-Z][^\s/<>"']*+)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+|(?:[^<>"']++|"[^"]*+"|'[^']*+')*+|[^<>]*+)>"""
     r"""|[!?/][^>]*+(?:>|\Z))""",
     re.DOTALL,
 )
