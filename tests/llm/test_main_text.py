@@ -27,6 +27,14 @@ def test_unmarked_article_with_siblings():
     assert main_text(page(body)) == "\n".join([line, line, "End.", line])
 
 
+def test_paragraphs_in_boxes_of_their_own():
+    long, short = "many, " * 30 + "words", "A paragraph of a hundred characters, or nearly so, " + "x" * 49
+    texts = [short] * 3 + [long] + [short] * 3 + ["End."]
+    menu = "<div class=text><a href=x>Many, links</a></div><div class=other>Other</div>"
+    for start, end in (("<div class=text>", "</div>"), ("<div class=text><p>", "</p></div>"), ("<div class=row><div class=column><p>", "</p></div></div>")):
+        assert main_text(page(f"<div>{''.join(start + t + end for t in texts)}{menu}</div>")) == "\n".join(texts)
+
+
 def test_article_inside_a_form_or_a_named_frame():
     long = "A sentence with commas, parts, and enough of them to count as text that people read. " * 3
     text = f"<h1>Title</h1><p>{long}</p><p>End.</p>"

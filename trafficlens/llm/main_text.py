@@ -2,7 +2,8 @@
 
 Each paragraph passes points for its length and commas to the elements around it, fewer to outer ones.
 An element's points are discounted by the share of its text that stands in links. The best element is
-the article; siblings with a good score of their own belong to it. Menus, forms, adverts and the like are left
+the article; siblings with a good score of their own belong to it, and so do those of its own kind, as where
+each paragraph has a box to itself. Menus, forms, adverts and the like are left
 out whatever they score, unless the article stands inside them: a form or a name such as "no-sidebar" can
 belong to the frame of a whole page.
 """
@@ -59,6 +60,7 @@ class Tree:
 
     tags: list[str] = field(default_factory=lambda: ["#page"])
     parents: list[int] = field(default_factory=lambda: [0])
+    classes: list[str] = field(default_factory=lambda: [""])
     blocks: list[tuple[int, str, int]] = field(default_factory=list)  # element, text, characters in links
     doubtful: dict[int, tuple[int, set[str]]] = field(default_factory=dict)  # by element: place in the page, names that speak against it
 
@@ -152,6 +154,7 @@ def parse(page: str, frames: set[int] | None = None) -> Tree:
             end_block()
         _, element, out, in_article = opened[-1]
         doubts: set[str] = set()
+        values: dict[str, str] = {}
         if not out:
             values = _attributes(found[3])
             out = _left_out(tag, values, in_article)
@@ -161,6 +164,7 @@ def parse(page: str, frames: set[int] | None = None) -> Tree:
         if not out and (tag not in INLINE or (doubts and frames is None)):
             tree.tags.append(tag)
             tree.parents.append(element)
+            tree.classes.append(" ".join(values.get("class", "").split()))
             element = len(tree.tags) - 1
             if doubts:
                 tree.doubtful[element] = found.start(), doubts
@@ -235,7 +239,22 @@ def _article(tree: Tree) -> set[int]:
             heading = tree.tags[element] in ("h1", "h2", "p") and density < 0.25
             if heading or own >= max(3, 0.2 * scores[best]):
                 kept.add(element)
-    return kept
+    return kept if tree.tags[best] in ARTICLES else kept | _alike(tree, best, size, links)
+
+
+def _alike(tree: Tree, best: int, size: list[int], links: list[int]) -> set[int]:
+    """Elements with the tag and class of `best` beside it, or of a box around it alone beside that box, without lists of links."""
+    beside: dict[tuple[int, str, str], list[int]] = {}
+    for element in range(1, len(tree.tags)):
+        if size[element] and links[element] < 0.25 * size[element]:
+            beside.setdefault((tree.parents[element], tree.tags[element], tree.classes[element]), []).append(element)
+    while best:
+        parent = tree.parents[best]
+        found = beside.get((parent, tree.tags[best], tree.classes[best]), [])
+        if len(found) > 1 or size[parent] > size[best]:
+            return set(found)
+        best = parent
+    return set()
 
 
 def main_text(page: str | None) -> str:
