@@ -129,6 +129,14 @@ def test_random_strings_are_found_and_masked(spark):
     assert masked == fine.replace("d41d8cd98f00b204e9800998ecf8427e", "<hex>")
 
 
+def test_random_letters_are_found_and_words_are_not(spark):
+    """Keys without digits, made up for the test."""
+    keys = ["xKqvQmZpLrTnWsYb", "QzRtPwXvKjLmHgFdSbNc", "hTqZ/wKxVbnRrPLmJdQs", "qzxvkjwpqhgtrbnmzxkd", "xkqv-mzpl-rtnw-sybh"]
+    fine = "internationalization Geschwindigkeitsbegrenzung getElementsByClassName /home/me/tmp/a/b/c I/O-bound-tasks is_a_b_test_of_it yyyy-MM-dd/HH-mm-ss ACGTTGCAAGCTTACGGATC abcdefghijklmnopqrstuvwxyz zzzzzzzzzzzzzzzzzzz =========/------- CONFIGURATION_ERROR_UNKNOWN"
+    documents = spark.createDataFrame([(i, f"my {k}.") for i, k in enumerate([*keys, fine])], "doc_id long, text string")
+    assert [r["text"] for r in mask_secrets(documents).orderBy("doc_id").collect()] == ["my <random>."] * len(keys) + [f"my {fine}."]
+
+
 def test_packing_keeps_every_token(spark, folder):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     want, total = [], 0

@@ -1,8 +1,8 @@
 """Secrets in texts: assignments, access keys, long hexadecimal strings, and other random strings.
 
 The last are found by token efficiency. A byte-pair vocabulary writes words and identifiers in few
-tokens but needs one for every character or two of a random string. Known digests and identifiers,
-which look random but open nothing, are left out of that test.
+tokens but needs one for every character or two of a random string, with or without digits. Known digests and
+identifiers, which look random but open nothing, are left out of that test.
 """
 
 from __future__ import annotations
@@ -22,14 +22,18 @@ from trafficlens.llm.text_columns import with_text_columns
 ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-#: Strings long enough for a key, with a digit somewhere.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
-#: MD5, SHA-1 and SHA-2 digests in hexadecimal, UUIDs, and plain numbers with separators.
+#: Strings long enough for a key.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+#: MD5, SHA-1 and SHA-2 digests in hexadecimal, UUIDs, plain numbers with separators, and the alphabet.
 KNOWN = re.compile(
     r"(?i:(?:(?:md5|sha1|sha256|sha512)[-_=])?(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})"
-    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})|[0-9+/_=-]+"
+    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|(?:abcdefghijklmnopqrstuvwxyz)+)|[0-9+/_=-]+"
 )
 KINDS = ("assign", "access", "hex", "random")
+#: The parts by which a string without digits is judged: in paths and date formats, each separator and short part takes a token of its own.
+LETTERS = re.compile(r"[A-Za-z]{3,}")
+#: Random strings have more different characters than this; genes, laughter and rows of one letter do not.
+FEW_CHARACTERS = 6
 #: A string with fewer characters to a token than this is taken for random.
 CHARACTERS_PER_TOKEN = 2.0
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -57,9 +61,10 @@ def secret_spans(text: str, encoding: tiktoken.Encoding) -> Iterator[tuple[int,
     yield from held
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
-        if KNOWN.fullmatch(match[0]) or any(a < end and start < b for a, _, b in held):
+        if len(set(match[0])) <= FEW_CHARACTERS or KNOWN.fullmatch(match[0]) or any(a < end and start < b for a, _, b in held):
             continue
-        if end - start < CHARACTERS_PER_TOKEN * len(encoding.encode_ordinary(match[0])):
+        parts = [match[0]] if re.search("[0-9]", match[0]) else LETTERS.findall(match[0])
+        if sum(map(len, parts)) < CHARACTERS_PER_TOKEN * sum(len(encoding.encode_ordinary(part)) for part in parts):
             yield start, 3, end
 
 
