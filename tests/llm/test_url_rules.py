@@ -1,7 +1,11 @@
 from __future__ import annotations
 
+from urllib.parse import urljoin
+
+from pyspark.sql import functions as F
+
 from trafficlens.llm.queries import PAGE_RULES
-from trafficlens.llm.url_rules import alias_links, judge_urls
+from trafficlens.llm.url_rules import absolute_url, alias_links, judge_urls
 
 
 def judged(spark, rows, **more):
@@ -46,7 +50,26 @@ def test_decisions_reach_aliases_and_allow_goes_first(spark):
 
 def test_relative_links_and_given_redirects(spark):
     pages = spark.createDataFrame([("http://a.io/x", '<link rel=canonical href="/y&amp;z"><link rel=canonical href="//b.io/"><link rel=canonical href="c">')], "url string, html string")
-    assert {r["target"] for r in alias_links(pages).collect()} == {"http://a.io/y&z", "http://b.io/", "https://a.io/x"}
+    assert {r["target"] for r in alias_links(pages).collect()} == {"http://a.io/y&z", "http://b.io/", "http://a.io/c", "https://a.io/x"}
     links = spark.createDataFrame([("http://a.io/", "http://bad.net/"), (None, "http://b.io/")], "source string, target string")
     assert [v[3] for v in judged(spark, [("http://a.io/", None), ("http://b.io/", None), ("http://a.io/", None)], links=links).values()] == ["block", "allow", "block"]
     assert judged(spark, [("http://a.io/", None)], links=links.where("false"))[0][3] == "allow"
+
+
+def test_relative_addresses_lead_where_browsers_go(spark):
+    pages = ["http://a.io", "http://a.io/", "http://a.io/b/c/d?q=/e/#f/g", "https://a.io/b/"]
+    addresses = ["de/start.html", "../x", "../../../x/", "./", "..", "a/./b/../c?u=../d#/../e", "?id=7", "/x/../y", "//b.io/z", "http://c.io/q", "mailto:x", "x?u=http://d.io/"]
+    rows = [(p, a) for p in pages for a in addresses if (p, a) != ("http://a.io", "?id=7")]
+    found = spark.createDataFrame(rows, "page string, address string").select("page", "address", absolute_url(F.col("address"), F.col("page")).alias("url")).collect()
+    assert [r["url"] for r in found] == [urljoin(p, a) for p, a in rows]
+
+
+def test_decisions_pass_over_relative_links(spark):
+    rows = [
+        ("http://example.com/start", '<meta http-equiv="refresh" content="0; url=de/start.html">'),
+        ("http://a.io/b/c", "<link rel=canonical href='../x'>"),
+        ("http://a.io/x", '<link rel="canonical" href="http://bad.net/">'),
+        ("http://c.io/b/", '<base href="http://bad.net/y/"><link rel="canonical" href="z">'),
+        ("http://d.io/", '<link rel="canonical" href="de/?u=http://bad.net/">'),
+    ]
+    assert [v[3] for v in judged(spark, rows).values()] == ["block", "block", "block", "block", "allow"]

@@ -54,32 +54,56 @@ def plain_url(url: Column) -> Column:
     return F.regexp_replace(plain, r"/$", "")
 
 
-def _named_targets(html: Column) -> Column:
-    """Addresses that a page names as its canonical url or sends the reader on to."""
+def _without_dots(path: Column) -> Column:
+    """A path from the root with its segments . and .. carried out."""
+    segments = F.split(F.regexp_replace(F.substr(path, F.lit(2)), r"(^|/)(\.\.?)$", "$1$2/"), "/")
+
+    def step(done: Column, segment: Column) -> Column:
+        up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))
+        return F.when(segment == "..", up).when(segment == ".", done).otherwise(F.concat(done, F.array(segment)))
+
+    plain = F.concat(F.lit("/"), F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/"))
+    return F.when(path.rlike(r"/\.\.?(/|$)"), plain).otherwise(path)
+
+
+def absolute_url(address: Column, page: Column) -> Column:
+    """Where an address on a page leads; null for a relative one on a page without ``://``, and the page for an empty one or a fragment."""
+    site, path = F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1), url_path(page)
+    own, rest = F.regexp_extract(address, r"(?s)^([^?#]*)", 1), F.regexp_extract(address, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.concat(F.lit("/"), F.regexp_replace(F.regexp_replace(path, r"[^/]*$", ""), r"^/", ""))
+    return (
+        F.when(address.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), address)
+        .when(site == "", None)
+        .when(address.startswith("//"), F.concat(F.regexp_extract(page, r"^(.*?:)//", 1), address))
+        .when((address == "") | address.startswith("#"), page)
+        .when(address.startswith("?"), F.concat(site, path, address))
+        .otherwise(F.concat(site, _without_dots(F.when(own.startswith("/"), own).otherwise(F.concat(folder, own))), rest))
+    )
 
-    def value(tag: Column, name: str) -> Column:
-        return F.regexp_extract(tag, rf"""(?i)\b{name}\s*=\s*["']?\s*([^\s"'<>]*)""", 1)
 
-    links = F.filter(F.regexp_extract_all(html, F.lit(r"(?i)<link\s[^<>]*>"), F.lit(0)), lambda t: F.lower(value(t, "rel")) == "canonical")
-    sent = F.filter(F.regexp_extract_all(html, F.lit(r"(?i)<meta\s[^<>]*>"), F.lit(0)), lambda t: F.lower(value(t, "http-equiv")) == "refresh")
-    return F.concat(F.transform(links, lambda t: value(t, "href")), F.transform(sent, lambda t: value(t, "url")))
+def _value(tag: Column, name: str) -> Column:
+    return F.replace(F.regexp_extract(tag, rf"""(?i)\b{name}\s*=\s*["']?\s*([^\s"'<>]*)""", 1), F.lit("&amp;"), F.lit("&"))
+
+
+def _named_targets(html: Column) -> Column:
+    """Addresses that a page names as its canonical url or sends the reader on to."""
+    links = F.filter(F.regexp_extract_all(html, F.lit(r"(?i)<link\s[^<>]*>"), F.lit(0)), lambda t: F.lower(_value(t, "rel")) == "canonical")
+    sent = F.filter(F.regexp_extract_all(html, F.lit(r"(?i)<meta\s[^<>]*>"), F.lit(0)), lambda t: F.lower(_value(t, "http-equiv")) == "refresh")
+    return F.concat(F.transform(links, lambda t: _value(t, "href")), F.transform(sent, lambda t: _value(t, "url")))
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
     """Pairs (source, target) of urls that lead to each other, from pages with url and html.
 
-    They come from canonical links and refreshes in the html, and from each url's plain form. Targets
-    that start with a slash belong to the page's own site; other relative ones are left out.
+    They come from canonical links and refreshes in the html, and from each url's plain form. Relative
+    targets start from the page's url, or from its base element if it has one.
     """
-    site = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
-
-    def absolute(target: Column) -> Column:
-        target = F.replace(target, F.lit("&amp;"), F.lit("&"))
-        return F.when(target.startswith("//"), F.concat(F.regexp_extract("url", r"^(.*?:)//", 1), target)).when(target.startswith("/"), F.concat(site, target)).otherwise(target)
-
-    named = F.transform(F.coalesce(_named_targets(F.col("html")), F.array().cast("array<string>")), absolute)
+    named = F.coalesce(_named_targets(F.col("html")), F.array().cast("array<string>"))
+    base = absolute_url(_value(F.regexp_extract("html", r"(?i)<base\s[^<>]*>", 0), "href"), F.col("url"))
+    pages = pages.where("url IS NOT NULL").select("url", named.alias("named"), F.when(F.size(named) > 0, base).alias("base"))
+    named = F.transform("named", lambda t: F.when(t == "", F.col("url")).otherwise(absolute_url(t, F.col("base"))))
     targets = F.filter(F.concat(named, F.array(plain_url(F.col("url")))), lambda t: t.contains("://"))
-    return pages.where("url IS NOT NULL").select(F.col("url").alias("source"), F.explode(targets).alias("target")).where("source <> target").distinct()
+    return pages.select(F.col("url").alias("source"), F.explode(targets).alias("target")).where("source <> target").distinct()
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], links: DataFrame | None = None, default: str = "allow") -> DataFrame:
