@@ -18,9 +18,12 @@ from trafficlens.tables import load
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; all of them if no label has a document to learn from."""
     ship_package(spark)
-    scored = score_quality(docs.select(F.struct("*").alias("document"), "text"), quality_model(docs, load(spark, sf_dir, "labels")), ["document"])
+    model = quality_model(docs, load(spark, sf_dir, "labels"))
+    if model is None:
+        return docs
+    scored = score_quality(docs.select(F.struct("*").alias("document"), "text"), model, ["document"])
     return scored.where(F.col("score") >= GOOD_QUALITY).select("document.*")
 
 

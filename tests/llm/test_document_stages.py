@@ -187,6 +187,14 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, folder):
     assert kept == {min(g) if None not in g else None for g in groups.values()}
 
 
+def test_pipeline_keeps_documents_without_labels(spark, small, tmp_path):
+    documents = spark.read.parquet(f"{small}/documents.parquet")
+    spark.read.parquet(f"{small}/labels.parquet").where("false").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.keep_good(spark, documents, str(tmp_path))
+    assert kept.columns == documents.columns
+    assert kept.count() == documents.count() > 0
+
+
 def test_pipeline_packs_what_is_left(spark, small):
     packed = corpus_pipeline.run(spark, small)
     assert packed.count() >= packed.select("doc_id").distinct().count() > 50
