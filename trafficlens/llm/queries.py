@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm.decontamination import benchmark_overlap
+from trafficlens.llm.fingerprints import fingerprint_groups
 from trafficlens.llm.language_model import score_texts, train_language_model
 from trafficlens.llm.main_text import extract_main_text
 from trafficlens.llm.packing import pack_pieces
 from trafficlens.llm.quality import PassageAttention, score_quality, train_quality
 from trafficlens.llm.secret_scan import find_secrets
 from trafficlens.llm.similarity_join import similarity_groups
+from trafficlens.llm.token_alignment import align_tokens, with_link_statistics
 from trafficlens.llm.token_pieces import token_pieces
 from trafficlens.llm.top_vectors import top_vectors
 from trafficlens.llm.url_rules import Rule, judge_urls
@@ -110,3 +112,19 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(joined(by_pattern).cast("binary"), 256).alias("base_sha256"),
         joined(F.col("secrets")).alias("spans"),
     )
+
+
+def fingerprint_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, and its group of near copies by fingerprint."""
+    ship_package(spark)
+    groups = fingerprint_groups(load(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def tokens_of_two_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens by a byte-level and a sentence-piece vocabulary match, with a digest of the groups."""
+    ship_package(spark)
+    aligned = align_tokens(load(spark, folder, "documents"), ["doc_id"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    found = with_link_statistics(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
