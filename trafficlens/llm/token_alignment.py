@@ -30,7 +30,7 @@ BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: The words that a byte-level vocabulary is merged within. Its ids are in the order of the merges.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct stretches that a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 #: Most linked pairs of ids whose counts are sent to every task; Spark joins more by their key.
 BROADCAST_PAIRS = 2_000_000
 #: A place where no token of either tokenizer goes on: a space after a character that is no white space.
