@@ -30,7 +30,9 @@ BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: The words that a byte-level vocabulary is merged within. Its ids are in the order of the merges.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct stretches that a task remembers.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
+#: Text that is split into stretches at a time, in bytes.
+BATCH_BYTES = 1 << 20
 #: Most linked pairs of ids whose counts are sent to every task; Spark joins more by their key.
 BROADCAST_PAIRS = 2_000_000
 #: A place where no token of either tokenizer goes on: a space after a character that is no white space.
@@ -213,7 +215,7 @@ def align_tokens(documents: DataFrame, keep: Sequence[str], folder: str | None =
             _aligners[key] = Aligner(*files.value)
         return _aligners[key]
 
-    return with_text_columns(documents, keep, "n_a long, n_b long, n_groups long, n_links long, groups string, links array<struct<pair: long, times: long>>", prepare)
+    return with_text_columns(documents, keep, "n_a long, n_b long, n_groups long, n_links long, groups string, links array<struct<pair: long, times: long>>", prepare, batch_bytes=BATCH_BYTES)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
