@@ -28,6 +28,7 @@ from trafficlens.operators.alerts import alert_doc_id, alert_document
 from trafficlens.operators.scoring import Model, raised_alerts, score_both
 from trafficlens.sources import avro, json_log
 from trafficlens.sources.topics import MESSAGE_KEY, decode_keys
+from trafficlens.streaming.delivery import first_deliveries
 from trafficlens.tables import spread
 from trafficlens.streaming.sinks import overwrite_batch, read_batches, run_name
 
@@ -83,16 +84,16 @@ class StreamSettings:
 def deduplicated(stream: DataFrame, watermark: str | None = None) -> DataFrame:
     """Drop redelivered copies of a message across micro-batches.
 
-    Every key is remembered, which takes a few bytes a message in the state
-    store, unless a watermark bounds that state.  The watermark runs on arrival time (the micro-batch timestamp), not on
-    the broker timestamp: arrival time never goes back, so no message is
+    Delivered offsets are remembered as ranges, for good, unless a watermark
+    bounds that state.  The watermark runs on arrival time (the micro-batch
+    timestamp), not on the broker timestamp: arrival time never goes back, so no message is
     ever discarded as late, however out of order its broker time is.  A
     message's key is remembered for ``watermark`` of arrival time, which
     bounds the state; a copy delivered even later passes again, and the
     keyed sinks (documents under deterministic ids) absorb it.
     """
     if watermark is None:
-        return stream.dropDuplicates(MESSAGE_KEY)
+        return first_deliveries(stream)
     return (
         stream.withColumn("_arrival", F.current_timestamp())
         .withWatermark("_arrival", watermark)
