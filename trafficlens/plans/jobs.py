@@ -90,10 +90,10 @@ def start_job(spark: SparkSession, config: dict | str) -> DataFrame:
     stream = read_topic_stream(spark, tables.table_path(cfg.folder, topic), cfg.batch_files)
     output = f"{cfg.state}/output" if cfg.state else None
     if cfg.job == "relay":
-        path = streams.run_relay(
+        topic_sink = streams.run_relay(
             spark, cfg.folder, output, _settings(spark, cfg, "relay"), stream, cfg.output_topic
         )
-        return stream_jobs.read_relayed(spark, path)
+        return topic_sink.read()
     if cfg.job == "index":
         sink = streams.run_indexer(
             spark, cfg.folder, cfg.index or DEFAULT_INDEX, settings=_settings(spark, cfg, "indexer"), stream=stream, index_root=output

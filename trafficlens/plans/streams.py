@@ -18,10 +18,9 @@ from trafficlens.operators.evaluation import load_saved_model, save_models
 from trafficlens.operators.scoring import load_model
 from trafficlens.plans.access import DEFAULT_INDEX, DEFAULT_RELAY_TOPIC, topic_schema
 from trafficlens.session import scratch_path
-from trafficlens.sources.json_log import parse_request_time, utc_hour
 from trafficlens.sources.topics import read_topic_stream
 from trafficlens.streaming import jobs
-from trafficlens.streaming.sinks import FileIndex
+from trafficlens.streaming.sinks import FileIndex, FileTopic
 
 WEB_ALERT_INDEX = "web-alerts"
 SQLI_ALERT_INDEX = "sqli-alerts"
@@ -96,19 +95,10 @@ def stream_detect_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alerts_by_hour(spark: SparkSession, folder: str) -> DataFrame:
-    """Alerts per request-time hour and alarm type over the detection stream.
-
-    The index holds one document per alert; a late message lands in its
-    own request hour whenever it arrives.
-    """
-    sink, _ = run_web_detection(spark, folder)
-    hour = utc_hour(parse_request_time(F.col("ts")))
-    return (
-        sink.read()
-        .select(hour.alias("hour"), "alarm_type")
-        .groupBy("hour", "alarm_type")
-        .agg(F.count(F.lit(1)).alias("alerts"))
-    )
+    """Alerts per request-time hour and alarm type, as the detection stream
+    keeps them: each batch adds its alerts to the hours of their requests."""
+    _, settings = run_web_detection(spark, folder)
+    return jobs.running_alerts_by_hour(spark, settings)
 
 
 def run_sqli_detection(
@@ -148,8 +138,10 @@ def count_filtered_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Up to 100 filtered requests of each micro-batch."""
-    _, settings = run_web_detection(spark, folder)
+    """Up to 100 filtered requests of each micro-batch, printed as it completes."""
+    settings = replay_settings(spark, "web-detection")
+    settings.print_batches = True
+    run_web_detection(spark, folder, settings=settings)
     return jobs.batch_previews(spark, settings).select(
         "batch_id", "topic", "partition", "offset", "method", "uri", "data"
     )
@@ -182,23 +174,23 @@ def run_relay(
     settings: jobs.StreamSettings | None = None,
     stream: DataFrame | None = None,
     output_topic: str = DEFAULT_RELAY_TOPIC,
-) -> str:
+) -> FileTopic:
     settings = settings or replay_settings(spark, "relay")
-    output_path = output_path or f"{scratch_path(spark, 'topics')}/{output_topic}"
+    sink = FileTopic(spark, output_path or f"{scratch_path(spark, 'topics')}/{output_topic}", output_topic)
     schema_json = topic_schema(spark, folder)
     stream = stream if stream is not None else _stream(spark, folder, tables.ACCESS_TOPIC_TABLE)
-    jobs.run_to_end(jobs.start_relay(stream, schema_json, output_path, settings, output_topic))
-    return output_path
+    jobs.run_to_end(jobs.start_relay(stream, schema_json, sink, settings))
+    return sink
 
 
 def relay_job(spark: SparkSession, folder: str) -> DataFrame:
     """The relayed output topic as ``topic, value``."""
-    return jobs.read_relayed(spark, run_relay(spark, folder)).select("topic", "value")
+    return run_relay(spark, folder).read().select("topic", "value")
 
 
 def write_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The relayed output topic read back with its (null) keys."""
-    return jobs.read_relayed(spark, run_relay(spark, folder))
+    return run_relay(spark, folder).read()
 
 
 def run_indexer(

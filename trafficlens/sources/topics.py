@@ -51,6 +51,7 @@ def read_kafka_stream(
     topic: str,
     starting_offsets: str = "earliest",
     min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Subscribe to a Kafka topic (needs the Kafka connector on the classpath).
 
@@ -65,6 +66,8 @@ def read_kafka_stream(
     )
     if min_partitions:
         reader = reader.option("minPartitions", str(min_partitions))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load().select(*[f.name for f in TOPIC_SCHEMA.fields])
 
 

@@ -44,7 +44,8 @@ def _first_deliveries(_key: tuple, batches: Iterator[pd.DataFrame], state: Group
     ranges = np.frombuffer(state.get[0], np.int64).reshape(-1, 2) if state.exists else np.zeros((0, 2), np.int64)
     for batch in batches:
         ranges, new = merge_offsets(ranges, batch["offset"].to_numpy(np.int64))
-        yield batch[new].drop(columns="block")
+        if new.any():
+            yield batch[new].drop(columns="block")
     state.update((ranges.tobytes(),))
 
 

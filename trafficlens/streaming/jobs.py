@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trafficlens.operators import detection, documents, requests
 from trafficlens.operators.alerts import alert_doc_id, alert_document
+from trafficlens.operators.reports import alerts_by_hour
 from trafficlens.operators.scoring import Model, raised_alerts, score_both
 from trafficlens.sources import avro, json_log
 from trafficlens.sources.topics import MESSAGE_KEY, decode_keys
@@ -48,6 +49,8 @@ class StreamSettings:
     interval: str = BATCH_INTERVAL
     #: How long in arrival time a message's key is remembered; None: for good.
     dedup_watermark: str | None = None
+    #: Whether the source may deliver a message more than once.
+    drop_copies: bool = True
     print_batches: bool = False
     #: Run a batch without new input to move the watermark on.  A replay to
     #: the end of a topic turns it off: its last batch would only evict
@@ -146,7 +149,11 @@ def _detection_batch(
             preview.show(PREVIEW_ROWS, truncate=80)
         kept.unpersist()
 
-        sink.write(alerts_fn(accepted), batch_id, settings.run)
+        _report(settings, "messages", classified.groupBy().count(), batch_id)
+        alerts = alerts_fn(accepted).persist()
+        sink.write(alerts, batch_id, settings.run)
+        _report(settings, "alert_hours", alerts_by_hour(alerts), batch_id)
+        alerts.unpersist()
         classified.unpersist()
     finally:
         batch.unpersist()
@@ -188,7 +195,7 @@ def start_web_detection(
 
     The sink must have been created (``sink.ensure()``) before the start.
     """
-    deduped = deduplicated(stream, settings.dedup_watermark)
+    deduped = deduplicated(stream, settings.dedup_watermark) if settings.drop_copies else stream
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         _detection_batch(
@@ -203,7 +210,7 @@ def start_sqli_detection(
     stream: DataFrame, saved: Model, sink, settings: StreamSettings, alarm_type: str = "SqlInjection"
 ) -> StreamingQuery:
     """Score the stream with a saved SQLi model, decoding twice."""
-    deduped = deduplicated(stream, settings.dedup_watermark)
+    deduped = deduplicated(stream, settings.dedup_watermark) if settings.drop_copies else stream
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         _detection_batch(
@@ -219,6 +226,21 @@ def batch_request_counts(spark: SparkSession, settings: StreamSettings) -> DataF
     return read_batches(spark, f"{settings.reports}/request_counts", "variant STRING, requests BIGINT")
 
 
+def batch_messages(spark: SparkSession, settings: StreamSettings) -> DataFrame:
+    """``batch_id, count``: the distinct messages that each batch brought."""
+    return read_batches(spark, f"{settings.reports}/messages", "count BIGINT")
+
+
+def running_alerts_by_hour(spark: SparkSession, settings: StreamSettings) -> DataFrame:
+    """Alerts per hour of request and type, over all batches so far.
+
+    Every batch reports the alerts that it adds to each hour, so a late
+    message corrects its own hour with the batch that brings it.
+    """
+    added = read_batches(spark, f"{settings.reports}/alert_hours", "hour TIMESTAMP, alarm_type STRING, alerts BIGINT")
+    return added.groupBy("hour", "alarm_type").agg(F.sum("alerts").alias("alerts"))
+
+
 def batch_previews(spark: SparkSession, settings: StreamSettings) -> DataFrame:
     return read_batches(
         spark,
@@ -247,52 +269,42 @@ def _decoded_access(batch: DataFrame, schema_json: str) -> DataFrame:
 def start_relay(
     stream: DataFrame,
     schema_json: str,
-    output_path: str,
+    sink,
     settings: StreamSettings,
-    output_topic: str = "access-avro-relay",
 ) -> StreamingQuery:
     """Decode and re-encode every decodable message into the output topic.
 
-    The output topic here is a folder in which each batch replaces its own
-    output, so a repeated batch adds nothing.  Keys are decoded (invalid UTF-8
+    ``sink`` is a :class:`FileTopic` or :class:`KafkaTopic`.  Keys are decoded (invalid UTF-8
     bytes dropped) for the report but not forwarded; undecodable messages
     are set aside with a reason in the report folder.
     """
-    deduped = deduplicated(stream, settings.dedup_watermark)
+    deduped = deduplicated(stream, settings.dedup_watermark) if settings.drop_copies else stream
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = _decoded_access(batch, schema_json).persist()
         try:
             _report(settings, "set_aside", avro.quarantined(decoded), batch_id)
-            _report(settings, "keys", decode_keys(batch), batch_id)
+            _report(settings, "messages", decoded.groupBy().count(), batch_id)
+            _report(settings, "keys", decode_keys(decoded), batch_id)
             records = avro.decoded_records(decoded)
-            out = avro.encode_records(records, schema_json, keep=[]).select(
-                F.lit(output_topic).alias("topic"), F.lit(None).cast("binary").alias("key"), "value"
-            )
-            overwrite_batch(out, output_path, batch_id, settings.run)
+            sink.write(avro.encode_records(records, schema_json, keep=[]), batch_id, settings.run)
         finally:
             decoded.unpersist()
 
     return settings.start(deduped.writeStream.foreachBatch(each_batch), stream.sparkSession)
 
 
-def read_relayed(spark: SparkSession, output_path: str) -> DataFrame:
-    """The output topic as ``topic, key, value``."""
-    return read_batches(spark, output_path, "topic STRING, key BINARY, value BINARY").select(
-        "topic", "key", "value"
-    )
-
-
 def start_indexer(
     stream: DataFrame, schema_json: str, sink, settings: StreamSettings
 ) -> StreamingQuery:
     """Index every decodable access-log message as a sparse document."""
-    deduped = deduplicated(stream, settings.dedup_watermark)
+    deduped = deduplicated(stream, settings.dedup_watermark) if settings.drop_copies else stream
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = _decoded_access(batch, schema_json).persist()
         try:
             _report(settings, "set_aside", avro.quarantined(decoded), batch_id)
+            _report(settings, "messages", decoded.groupBy().count(), batch_id)
             records = avro.decoded_records(decoded)
             fields = [c for c in records.columns if c not in MESSAGE_KEY]
             docs = documents.index_documents(records, sink.index, fields).select("doc_id", "doc")

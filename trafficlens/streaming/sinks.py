@@ -24,6 +24,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,15 +50,9 @@ def run_name(checkpoint: str) -> str:
 
 def overwrite_batch(df: DataFrame, path: str, batch_id: int, run: str = "default") -> None:
     """Write ``df`` as the (``run``, ``batch_id``) partition of ``path``,
-    replacing what an earlier attempt of the same batch wrote."""
-    (
-        df.withColumn("run", F.lit(run))
-        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run", "batch_id")
-        .parquet(path)
-    )
+    replacing what an earlier attempt of the same batch wrote, also when the
+    batch has no rows this time."""
+    df.write.mode("overwrite").parquet(f"{path}/run={run}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -136,31 +131,55 @@ class FileIndex:
         return latest.select(F.lit(self.index).alias("index"), "doc_id", "_d.*")
 
 
-# ------------------------------------------------------------ Kafka
+    def count(self) -> int:
+        return self.read().count()
 
 
-def start_kafka_topic(
-    values: DataFrame,
-    bootstrap_servers: str,
-    topic: str,
-    checkpoint: str,
-    trigger_interval: str = "20 seconds",
-):
-    """Publish a stream's ``value`` column (and ``key`` if present) to a topic.
+# ------------------------------------------------------------ topics
 
-    Needs the Kafka connector.  The producer fails the batch when the broker
-    rejects a message; delivery is at least once.
+
+class FileTopic:
+    """An output topic kept as Parquet, in which each batch replaces its own output."""
+
+    def __init__(self, spark: SparkSession, path: str, topic: str):
+        self.spark = spark
+        self.path = path
+        self.topic = topic
+
+    def write(self, values: DataFrame, batch_id: int, run: str = "default") -> None:
+        """Publish the ``value`` column without keys."""
+        message = F.lit(self.topic).alias("topic"), F.lit(None).cast("binary").alias("key"), "value"
+        overwrite_batch(values.select(*message), self.path, batch_id, run)
+
+    def read(self) -> DataFrame:
+        """The published messages as ``topic, key, value``."""
+        return read_batches(self.spark, self.path, "topic STRING, key BINARY, value BINARY").select("topic", "key", "value")
+
+    def count(self) -> int:
+        return self.read().count()
+
+
+class KafkaTopic:
+    """A live output topic; needs the Kafka connector.
+
+    The producer fails the batch when the broker rejects a message.  Delivery
+    is at least once: a batch that is repeated after a failure is sent again.
     """
-    cols = [c for c in ("key", "value") if c in values.columns]
-    return (
-        values.select(*cols)
-        .writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=trigger_interval)
-        .start()
-    )
+
+    def __init__(self, spark: SparkSession, servers: str, topic: str):
+        self.spark = spark
+        self.options = {"kafka.bootstrap.servers": servers}
+        self.topic = topic
+
+    def write(self, values: DataFrame, batch_id: int, run: str = "default") -> None:
+        values.select("value").write.format("kafka").options(**self.options, topic=self.topic).save()
+
+    def read(self) -> DataFrame:
+        held = self.spark.read.format("kafka").options(**self.options, subscribe=self.topic).load()
+        return held.select("topic", "key", "value")
+
+    def count(self) -> int:
+        return self.read().count()
 
 
 # ------------------------------------------------------------ Elasticsearch
@@ -212,19 +231,20 @@ def check_bulk_response(status: int, body: bytes) -> None:
 class ElasticsearchIndex:
     """Bulk writes of ``doc_id, doc`` rows to an Elasticsearch index.
 
-    Each executor task sends its partition in chunks of ``chunk_rows``; a
+    Each executor task sends its partition in chunks of ``chunk_rows`` to one
+    of the hosts; a
     rejected item fails the task, and with it the batch, which the stream
     then retries.  Ids are deterministic, so retries replace documents.
     """
 
     def __init__(
         self,
-        base_url: str,
+        hosts: str | list[str],
         index: str,
         chunk_rows: int = 1000,
         transport: Transport | None = None,
     ):
-        self.base_url = base_url.rstrip("/")
+        self.hosts = [h.rstrip("/") for h in ([hosts] if isinstance(hosts, str) else hosts)]
         self.index = index
         self.chunk_rows = chunk_rows
         self.transport = transport
@@ -234,7 +254,7 @@ class ElasticsearchIndex:
 
     def ensure(self, shards: int = DEFAULT_SHARDS, replicas: int = DEFAULT_REPLICAS) -> bool:
         send = self._send()
-        url = f"{self.base_url}/{self.index}"
+        url = f"{self.hosts[0]}/{self.index}"
         status, _ = send("HEAD", url, None)
         if status == 200:
             return False
@@ -247,11 +267,11 @@ class ElasticsearchIndex:
         return True
 
     def write(self, docs: DataFrame, batch_id: int, run: str = "default") -> None:
-        url = f"{self.base_url}/_bulk"
-        index, chunk_rows, transport = self.index, self.chunk_rows, self.transport
+        hosts, index, chunk_rows, transport = self.hosts, self.index, self.chunk_rows, self.transport
 
         def send_partition(rows: Iterator) -> None:
             send = transport or http_transport()
+            url = f"{hosts[TaskContext.get().partitionId() % len(hosts)]}/_bulk"
             chunk: list[tuple[str, str]] = []
             for row in rows:
                 chunk.append((row["doc_id"], row["doc"]))
@@ -263,3 +283,12 @@ class ElasticsearchIndex:
 
         ship_package(docs.sparkSession)
         docs.select("doc_id", "doc").foreachPartition(send_partition)
+
+    def count(self) -> int:
+        """Documents in the index, once everything written so far can be searched."""
+        send = self._send()
+        send("POST", f"{self.hosts[0]}/{self.index}/_refresh", None)
+        status, body = send("GET", f"{self.hosts[0]}/{self.index}/_count", None)
+        if status >= 300:
+            raise RuntimeError(f"cannot count index {self.index!r}: {status}")
+        return int(json.loads(body)["count"])
