@@ -15,6 +15,7 @@ from trafficlens import tables
 from trafficlens.functions.text import is_chinese as _is_chinese
 from trafficlens.operators import documents, requests
 from trafficlens.operators.detection import WEB_SQLI_MODEL, WEB_XSS_MODEL
+from trafficlens.operators.page_graph import page_isolation
 from trafficlens.operators.scoring import load_model, raised_alerts, score_both
 from trafficlens.session import ship_package
 from trafficlens.sources import avro, json_log
@@ -164,3 +165,8 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("topic", "reason")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
+
+
+def webshell_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """How isolated each page of the access log is among its visitors."""
+    return page_isolation(decode_avro(spark, folder).select("status", "cs_uri", "src_ip", "http_method", "ts"))

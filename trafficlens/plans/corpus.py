@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from trafficlens import tables
 from trafficlens.functions import features as feat
 from trafficlens.functions.text import md5_hex as _md5_hex
-from trafficlens.operators import evaluation, training
+from trafficlens.operators import distributions, evaluation, requests, training
 from trafficlens.operators.detection import WEB_SQLI_MODEL, WEB_XSS_MODEL
 from trafficlens.operators.scoring import load_model
 from trafficlens.session import scratch_path
 from trafficlens.sources import corpus as corpus_src
+from trafficlens.sources import json_log
+from trafficlens.sources.topics import MESSAGE_KEY
 
 #: Penalty of the reference classifier family.
 DEFAULT_C = 10000.0
@@ -239,3 +241,17 @@ def save_load_model(spark: SparkSession, folder: str, store: str | None = None)
     store = store or scratch_path(spark, "models")
     evaluation.save_models(models, store)
     return evaluation.load_model_tables(spark, store)
+
+
+def calibrate_thresholds(spark: SparkSession, folder: str, budget: float = distributions.FALSE_ALARMS) -> DataFrame:
+    """The alert threshold of each fixed web model that keeps false alarms within a budget."""
+    return distributions.calibrated_thresholds(score_corpus(spark, folder), budget)
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Features of live requests compared with those of the training corpus."""
+    messages = tables.load_topic(spark, folder, tables.HTTP_TOPIC_TABLE)
+    filtered = requests.filter_requests(json_log.accepted(json_log.classify_messages(messages)))
+    vectors = requests.featurize_requests(filtered).select(*MESSAGE_KEY, "sql_features", "xss_features").dropDuplicates(MESSAGE_KEY)
+    sides = F.array(*(F.struct(F.lit(d).alias("detector"), F.col(c).alias("features")) for d, c in (("sqli", "sql_features"), ("xss", "xss_features"))))
+    return distributions.feature_drift(read_corpus(spark, folder), vectors.select(F.inline(sides)))

@@ -100,7 +100,22 @@ SELECT model_id, attacks, normals,
 FROM c"""
 
 #: Query name -> reference SQL.
+#: All pairs of an attack and a normal payload, and every margin tried as threshold.
+CALIBRATE_THRESHOLDS = f"""WITH s AS ({SCORE_CORPUS}),
+n AS (SELECT model_id, margin FROM s WHERE label = 'Normal'),
+a AS (SELECT model_id, margin FROM s WHERE label <> 'Normal'),
+auc AS (SELECT model_id, avg(CASE WHEN a.margin > n.margin THEN 1.0 WHEN a.margin = n.margin THEN 0.5 ELSE 0.0 END::DOUBLE) AS auc
+  FROM a JOIN n USING (model_id) GROUP BY model_id),
+tried AS (SELECT m.model_id, m.margin, avg((n.margin > m.margin)::INT::DOUBLE) AS alarms
+  FROM (SELECT DISTINCT model_id, margin FROM s) m JOIN n USING (model_id) GROUP BY ALL),
+best AS (SELECT model_id, min(margin) AS threshold, arg_min(alarms, margin) AS alarms FROM tried WHERE alarms <= 0.01 GROUP BY model_id)
+SELECT m.model_id, auc, CASE WHEN auc IS NOT NULL THEN threshold END AS threshold,
+  (SELECT avg((a.margin > b.threshold)::INT::DOUBLE) FROM a WHERE a.model_id = m.model_id) AS detection_rate,
+  CASE WHEN auc IS NOT NULL THEN b.alarms END AS false_alarm_rate
+FROM (SELECT DISTINCT model_id FROM s) m LEFT JOIN auc USING (model_id) LEFT JOIN best b USING (model_id)"""
+
 QUERIES = {
+    "calibrate_thresholds": CALIBRATE_THRESHOLDS,
     "label_union": LABEL_UNION,
     "read_corpus": READ_CORPUS,
     "sql_vector": SQL_VECTOR,

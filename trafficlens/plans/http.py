@@ -16,6 +16,7 @@ from trafficlens.functions.text import byte_view, percent_decode, url_path as _u
 from trafficlens.functions.text import url_payload as _url_payload
 from trafficlens.operators import alerts, detection, reports, requests
 from trafficlens.operators.scoring import load_model
+from trafficlens.operators.sessions import GAP_MINUTES, attack_sessions as _attack_sessions
 from trafficlens.sources import json_log
 from trafficlens.sources.topics import MESSAGE_KEY
 
@@ -264,3 +265,10 @@ def mirrored_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Request ids seen under several offsets by more than one sensor."""
     acc = _accepted(spark, folder).select(*MESSAGE_KEY, "key", "record")
     return reports.mirrored_requests(acc)
+
+
+def attack_sessions(spark: SparkSession, folder: str, gap_minutes: float = GAP_MINUTES) -> DataFrame:
+    """Alerts of both web models joined into sessions of one address each."""
+    alerts = detection.detect_all(_accepted(spark, folder), *_web_models(spark, folder), keep=[*MESSAGE_KEY, "src_ip", "ts", "record"])
+    timed = alerts.select(*MESSAGE_KEY, "src_ip", "alarm_type", json_log.parse_request_time(F.col("ts")).alias("at"), json_log.string_field(F.col("record"), "host").alias("host"))
+    return _attack_sessions(timed, gap_minutes)

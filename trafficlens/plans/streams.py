@@ -225,3 +225,20 @@ def write_index(spark: SparkSession, folder: str) -> DataFrame:
     run_indexer(spark, folder, index_root=root)
     sink = run_indexer(spark, folder, index_root=root)
     return sink.read().select("index", "doc_id", "doc")
+
+
+def archive_access_log(spark: SparkSession, folder: str, path: str | None = None, settings: jobs.StreamSettings | None = None, stream: DataFrame | None = None) -> DataFrame:
+    """The access log archived by day, read back."""
+    settings, path = settings or replay_settings(spark, "archive"), path or scratch_path(spark, "archive")
+    schema_json = topic_schema(spark, folder)
+    stream = stream if stream is not None else _stream(spark, folder, tables.ACCESS_TOPIC_TABLE)
+    jobs.run_to_end(jobs.start_archive(stream, schema_json, path, settings))
+    return jobs.read_archive(spark, path, schema_json)
+
+
+def route_by_verdict(spark: SparkSession, folder: str, path: str | None = None, settings: jobs.StreamSettings | None = None, stream: DataFrame | None = None) -> DataFrame:
+    """Every HTTP log message in the output topic that its verdict sends it to."""
+    settings, path = settings or replay_settings(spark, "router"), path or scratch_path(spark, "routed")
+    stream = stream if stream is not None else _stream(spark, folder, tables.HTTP_TOPIC_TABLE)
+    jobs.run_to_end(jobs.start_router(stream, *_web_models(spark, folder), path, settings))
+    return spark.read.parquet(path).drop("run", "batch_id")

@@ -315,6 +315,78 @@ def start_indexer(
     return settings.start(deduped.writeStream.foreachBatch(each_batch), stream.sparkSession)
 
 
+def start_archive(stream: DataFrame, schema_json: str, path: str, settings: StreamSettings) -> StreamingQuery:
+    """Keep every decodable access-log record in a typed table split by the UTC day of its ``ts``.
+
+    A late record joins its own day.  Below each day every batch has a folder
+    of its own, which a repeated batch writes again, so records are neither
+    lost nor doubled.  Spark evens out the days of a batch before it writes,
+    so one busy day is spread over tasks and a quiet one gives few files.
+    """
+    deduped = deduplicated(stream, settings.dedup_watermark) if settings.drop_copies else stream
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        decoded = _decoded_access(batch, schema_json).persist()
+        try:
+            _report(settings, "set_aside", avro.quarantined(decoded), batch_id)
+            _report(settings, "messages", decoded.groupBy().count(), batch_id)
+            day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / 86_400_000_000).cast("int"))
+            records = avro.decoded_records(decoded).withColumns({"day": day, "run": F.lit(settings.run), "batch_id": F.lit(batch_id).cast("bigint")})
+            writer = records.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("day", "run", "batch_id").parquet(path)
+        finally:
+            decoded.unpersist()
+
+    return settings.start(deduped.writeStream.foreachBatch(each_batch), stream.sparkSession)
+
+
+def read_archive(spark: SparkSession, path: str, schema_json: str) -> DataFrame:
+    """The archived records with their day; a filter on ``day`` reads only the folders of that day."""
+    fields = [f.name for f in avro.record_struct(schema_json).fields]
+    return spark.read.parquet(path).select("day", *MESSAGE_KEY, *fields)
+
+
+# ------------------------------------------------------------ routing
+
+PASSED, ALERTS, REJECTED = "passed", "alerts", "rejected"
+
+
+def route_messages(batch: DataFrame, sqli: Model, xss: Model) -> DataFrame:
+    """Each message once, with ``route``, ``reason`` and ``alarm_types`` beside its key columns and value.
+
+    Rejected are messages that are not one JSON object and requests that lack
+    a field the filter needs; alerts those that either model raises an alarm
+    on; all others passed.
+    """
+    classified = json_log.classify_messages(batch)
+    accepted = json_log.accepted(classified)
+    missing = requests.requests_missing_fields(accepted).select(*MESSAGE_KEY, F.lit("missing_field").alias("missing"))
+    alarms = detection.detect_all(accepted, sqli, xss).groupBy(*MESSAGE_KEY).agg(F.sort_array(F.collect_set("alarm_type")).alias("found"))
+    known = classified.select(*MESSAGE_KEY, "value", "reason").join(missing, MESSAGE_KEY, "left").join(alarms, MESSAGE_KEY, "left")
+    reason = F.coalesce("reason", "missing")
+    route = F.when(reason.isNotNull(), REJECTED).when(F.col("found").isNotNull(), ALERTS).otherwise(PASSED)
+    return known.select(*MESSAGE_KEY, "value", route.alias("route"), reason.alias("reason"), F.coalesce("found", F.array().cast("array<string>")).alias("alarm_types"))
+
+
+def start_router(stream: DataFrame, sqli: Model, xss: Model, path: str, settings: StreamSettings, prefix: str = "web-http") -> StreamingQuery:
+    """Publish every message to one of the topics ``<prefix>-alerts``, ``-rejected`` and ``-passed``.
+
+    The topics are kept in one folder, in which a repeated batch replaces all
+    of its own output, so a message never ends in two topics.
+    """
+    deduped = deduplicated(stream, settings.dedup_watermark) if settings.drop_copies else stream
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        held = spread(batch).persist()
+        try:
+            routed = route_messages(held, sqli, xss)
+            overwrite_batch(routed.select(F.concat(F.lit(f"{prefix}-"), "route").alias("out_topic"), *MESSAGE_KEY, "value", "reason", "alarm_types"), path, batch_id, settings.run)
+        finally:
+            held.unpersist()
+
+    return settings.start(deduped.writeStream.foreachBatch(each_batch), stream.sparkSession)
+
+
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Wait for an ``availableNow`` query; re-raise its failure."""
     query.awaitTermination(timeout_s)
