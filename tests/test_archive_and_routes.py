@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,7 +36,8 @@ def test_archive_holds_every_record_in_its_day(spark, name):
     assert archive.columns == ["day", *records.columns]
     assert comparable(archive.drop("day")) == comparable(records)
     one = archive.where("day = DATE'2026-11-04'")
-    assert "day=2026-11-04" in one.inputFiles()[0] and all("day=2026-11-04" in f for f in one.inputFiles())
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[isnotnull\(day#\d+\), \(day#\d+ = 2026-11-04\)\]", plan)
     assert comparable(one.drop("day")) == comparable(records.where("to_date(ts) = DATE'2026-11-04'"))
 
 
