@@ -43,6 +43,11 @@ def test_header_lines_of_both_versions():
     ]
 
 
+def test_an_empty_url_is_no_damage():
+    found = arc_records(io.BufferedReader(io.BytesIO(V1 + line(b"", response(b"x")) + line(b"http://a", response(b"y")))), "a")
+    assert [(r.url, r.payload) for r in found][1:] == [("", b"x"), ("http://a", b"y")]
+
+
 def test_damaged_archives():
     damaged = V1 + b"\nno header\n" + line(b"http://a", b"plain") + b"http://b 1.1.1.1 20010203040506 text/html 50\nshort"
     assert [(r.record_type, r.payload) for r in arc_records(io.BufferedReader(io.BytesIO(damaged)), "a")][1:] == [("resource", b"plain"), ("resource", b"short")]

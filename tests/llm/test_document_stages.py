@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import defaultdict
 from itertools import combinations
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from trafficlens.llm.packing import pack_pieces
 from trafficlens.llm.queries import contaminated_documents, packed_sequences, quality_scores, secrets_in_documents, similar_documents
-from trafficlens.llm.secret_scan import find_secrets, mask_secrets
+from trafficlens.llm.secret_scan import VOCABULARY, encoding_of, find_secrets, mask_secrets, secret_spans
 from trafficlens.llm.similarity_join import similarity_groups
 
 FOLDERS = ["small", "odd"]
@@ -198,3 +199,18 @@ def test_pipeline_keeps_documents_without_labels(spark, small, tmp_path):
 def test_pipeline_packs_what_is_left(spark, small):
     packed = corpus_pipeline.run(spark, small)
     assert packed.count() >= packed.select("doc_id").distinct().count() > 50
+
+
+def test_time_of_the_secret_scan_follows_the_length_of_a_text():
+    """Made-up object ids, as in a database export, beside strings that are no ids."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
+        encoding = encoding_of(file.read())
+
+    def seconds(n: int) -> float:
+        text = "".join(f'"{k:024x}", some_longer_word_{k} ' for k in range(n))
+        start = time.process_time()
+        assert sum(kind == 2 for _, kind, _ in secret_spans(text, encoding)) == n
+        return time.process_time() - start
+
+    seconds(500)
+    assert seconds(16_000) < 8 * seconds(4000)

@@ -88,3 +88,26 @@ def test_columns_and_rows_stay(spark):
     assert result.columns == ["page_id", "url", "text"]
     assert sorted(map(str, result.collect())) == sorted(["Row(page_id=1, url='u', text='a')"] * 2 + ["Row(page_id=None, url=None, text='')"])
     assert extract_main_text(pages.where("false")).count() == 0
+
+
+def test_lists_and_headings_between_boxed_paragraphs():
+    long = ("A sentence with commas, parts, and enough of them to count as text that people read. " * 4).strip()
+    box = f"<div class=box><p>{long}</p><p>{long}</p></div>"
+    boxes = f"{box}<h3>Part two</h3>{box}<ul><li>one<li>two</ul>{box}<h3>Elsewhere</h3>"
+    assert main_text(page(boxes)) == "\n".join([long, long, "Part two", long, long, "one", "two", long, long])
+
+
+def test_article_inside_main_without_other_stories():
+    long = "A sentence with commas, parts, and enough of them to count as text that people read."
+    body = f"<main><article><h1>Title</h1><p>{long}</p><p>{long}</p></article><div><p>Another story, in short, from elsewhere.</p></div></main>"
+    assert main_text(page(body)) == f"Title\n{long}\n{long}"
+
+
+def test_time_follows_the_length_of_deeply_nested_pages():
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        assert main_text("<p>x</p>" + "<b>" * n + "<li>item " * n).count("item") == n
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(16_000) < 8 * seconds(4000)

@@ -49,3 +49,8 @@ def test_odd_vectors(spark):
     assert found(top_vectors(table, "vec_id % 50 = 0")) == sorted(brute_force([r for r in rows if r[0] != 4 and r[0] != 9] + [(4, [2.0, 0.0]), (9, [0.0, 0.0]), (9, [0.0, 0.0])], 50))
     assert found(top_vectors(table.where("vec_id = 0"), "vec_id % 50 = 0")) == []
     assert found(top_vectors(table.where("false"), "vec_id % 50 = 0")) == []
+
+
+def test_a_query_whose_id_also_has_a_row_that_is_not_finite(spark):
+    rows = [(0, [float("nan")], 1), (0, [1.0], 1), (0, [None], 1), (1, [2.0], 1)]
+    assert found(top_vectors(spark.createDataFrame(rows, SCHEMA).coalesce(1), "vec_id % 50 = 0")) == [(0, 1, 1, 256 * 512)]

@@ -87,7 +87,7 @@ def arc_records(file: io.BufferedReader, name: str) -> Iterator[Record]:
     fields, place = ARC_FIELDS[b"1"], 0
     while line := file.readline():
         is_start = line.startswith(b"filedesc:")
-        parts = line.strip().rsplit(b" ", 1 if is_start else len(fields))
+        parts = line.rstrip(b"\r\n").rsplit(b" ", 1 if is_start else len(fields))
         if len(parts) != (2 if is_start else len(fields) + 1) or not parts[-1].isdigit():
             continue
         block = file.read(int(parts[-1]))

@@ -95,7 +95,7 @@ def parse(page: str, frames: set[int] | None = None) -> Tree:
     """
     tree = Tree()
     opened = [("#page", 0, False, False)]  # tag, element, left out, in an article
-    counts: dict[str, int] = {}
+    places: dict[str, list[int]] = {}  # where the open elements of each tag stand in `opened`
     pieces: list[str] = []
     linked = at = 0
 
@@ -111,22 +111,21 @@ def parse(page: str, frames: set[int] | None = None) -> Tree:
         if any(tag not in INLINE for tag, *_ in opened[to:]):
             end_block()
         for tag, *_ in opened[to:]:
-            counts[tag] -= 1
+            places[tag].pop()
         del opened[to:]
 
+    def last(tags: set[str] | frozenset[str]) -> int:
+        return max((places[t][-1] for t in tags if places.get(t)), default=0)
+
     def close_open(tags: set[str]) -> None:
-        if any(counts.get(t) for t in tags):
-            for k in range(len(opened) - 1, 0, -1):
-                if opened[k][0] in tags:
-                    return close(k)
-                if opened[k][0] in SCOPES:
-                    return None
+        if (place := last(tags)) and place >= last(SCOPES):
+            close(place)
 
     def add(text: str) -> None:
         nonlocal linked
         if text and not opened[-1][2]:
             pieces.append(text)
-            if counts.get("a"):
+            if places.get("a"):
                 linked += len(text)
 
     while found := _TOKEN.search(page, at):
@@ -136,8 +135,8 @@ def parse(page: str, frames: set[int] | None = None) -> Tree:
             continue
         tag = found[2].lower()
         if found[1]:
-            if counts.get(tag):
-                close(next(k for k in range(len(opened) - 1, 0, -1) if opened[k][0] == tag))
+            if places.get(tag):
+                close(places[tag][-1])
             continue
         if tag == "br" or tag == "hr":
             add(" ")
@@ -168,8 +167,8 @@ def parse(page: str, frames: set[int] | None = None) -> Tree:
             element = len(tree.tags) - 1
             if doubts:
                 tree.doubtful[element] = found.start(), doubts
+        places.setdefault(tag, []).append(len(opened))
         opened.append((tag, element, out, in_article or tag in ARTICLES))
-        counts[tag] = counts.get(tag, 0) + 1
     add(page[at:])
     end_block()
     return tree
@@ -227,11 +226,13 @@ def _article(tree: Tree) -> set[int]:
         links[tree.parents[element]] += links[element]
     scores = [p * (1 - b / a) if a else 0.0 for p, a, b in zip(points, size, links)]
     best = max(range(n), key=scores.__getitem__)
-    around = best
-    while around:  # a part of a marked article stands for all of it
-        around = tree.parents[around]
+    marked, around = [], best
+    while around:
         if tree.tags[around] in ARTICLES:
-            best = around
+            marked.append(around)
+        around = tree.parents[around]
+    if marked:  # a part of a marked article stands for the innermost one that holds most of the text
+        best = next(element for element in marked if 2 * size[element] > size[marked[-1]])
     kept = {best}
     for element in range(1, n):
         if tree.parents[element] == tree.parents[best] and element != best and size[element]:
@@ -239,7 +240,17 @@ def _article(tree: Tree) -> set[int]:
             heading = tree.tags[element] in ("h1", "h2", "p") and density < 0.25
             if heading or own >= max(3, 0.2 * scores[best]):
                 kept.add(element)
-    return kept if tree.tags[best] in ARTICLES else kept | _alike(tree, best, size, links)
+    return kept if tree.tags[best] in ARTICLES else _with_between(tree, kept | _alike(tree, best, size, links), size, links)
+
+
+def _with_between(tree: Tree, kept: set[int], size: list[int], links: list[int]) -> set[int]:
+    """The kept elements, and those with few links that stand between two of them, such as lists and headings."""
+    ends: dict[int, tuple[int, int]] = {}
+    for element in kept - {0}:
+        first, last = ends.get(tree.parents[element], (element, element))
+        ends[tree.parents[element]] = min(first, element), max(last, element)
+    between = (e for e in range(1, len(tree.tags)) if (span := ends.get(tree.parents[e])) and span[0] < e < span[1])
+    return kept | {e for e in between if links[e] < 0.25 * size[e]}
 
 
 def _alike(tree: Tree, best: int, size: list[int], links: list[int]) -> set[int]:

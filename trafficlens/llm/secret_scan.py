@@ -10,7 +10,9 @@ from __future__ import annotations
 import os
 import re
 from base64 import b64decode
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
@@ -59,9 +61,11 @@ def secret_spans(text: str, encoding: tiktoken.Encoding) -> Iterator[tuple[int,
             held.append((match.start(), 0, match.end()))
     held += ((m.start(), kind, m.end()) for kind, pattern in ((1, ACCESS_KEY), (2, HEX)) for m in pattern.finditer(text))
     yield from held
+    held.sort()
+    starts, reach = [a for a, *_ in held], [0, *accumulate((b for *_, b in held), max)]
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
-        if len(set(match[0])) <= FEW_CHARACTERS or KNOWN.fullmatch(match[0]) or any(a < end and start < b for a, _, b in held):
+        if len(set(match[0])) <= FEW_CHARACTERS or KNOWN.fullmatch(match[0]) or reach[bisect_left(starts, end)] > start:
             continue
         parts = [match[0]] if re.search("[0-9]", match[0]) else LETTERS.findall(match[0])
         if sum(map(len, parts)) < CHARACTERS_PER_TOKEN * sum(len(encoding.encode_ordinary(part)) for part in parts):

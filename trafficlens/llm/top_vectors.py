@@ -91,12 +91,13 @@ def top_vectors(vectors: DataFrame, is_query: str, k: int = 5, scale: int = 256)
     product of the vectors after each component x became floor(scale * x), exact up to 2**53. Every row
     with another vec_id than the query is a candidate; equal scores go to the smaller vec_id. Rows whose
     vec_id or embedding is null, or whose embedding holds a null or a value that is not finite, take no
-    part. Missing components of shorter vectors count as zero. Of queries that repeat a vec_id, one is
-    searched for. The queries are broadcast in blocks of about PASS_QUERIES, with a pass for each.
+    part. Missing components of shorter vectors count as zero. Of queries that repeat a vec_id, one that
+    takes part is searched for. The queries are broadcast in blocks of about PASS_QUERIES, with a pass for each.
     """
     spark = vectors.sparkSession
     vectors = vectors.where("vec_id IS NOT NULL AND embedding IS NOT NULL").select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-    queries = vectors.where(is_query)
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
+    queries = vectors.where(is_query).where(finite)
     passes = max(1, -(-queries.count() // PASS_QUERIES))
     results = []
     for part in range(passes):
