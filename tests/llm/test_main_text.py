@@ -92,9 +92,9 @@ def test_columns_and_rows_stay(spark):
 
 def test_lists_and_headings_between_boxed_paragraphs():
     long = ("A sentence with commas, parts, and enough of them to count as text that people read. " * 4).strip()
-    box = f"<div class=box><p>{long}</p><p>{long}</p></div>"
-    boxes = f"{box}<h3>Part two</h3>{box}<ul><li>one<li>two</ul>{box}<h3>Elsewhere</h3>"
-    assert main_text(page(boxes)) == "\n".join([long, long, "Part two", long, long, "one", "two", long, long])
+    first, last = (f"<div class=box>{f'<p>{long}</p>' * n}</div>" for n in (4, 1))
+    boxes = f"{first}<h3>Part two</h3><ul><li>one<li>two</ul>{last}<h3>Elsewhere</h3>"
+    assert main_text(page(boxes)) == "\n".join([long] * 4 + ["Part two", "one", "two", long])
 
 
 def test_article_inside_main_without_other_stories():
