@@ -238,7 +238,8 @@ def _article(tree: Tree) -> set[int]:
         if tree.parents[element] == tree.parents[best] and element != best and size[element]:
             own, density = max(scores[element], 0), links[element] / size[element]
             heading = tree.tags[element] in ("h1", "h2", "p") and density < 0.25
-            if heading or own >= max(3, 0.2 * scores[best]):
+            alike = tree.tags[best] not in ARTICLES or tree.tags[element] in ARTICLES  # beside a marked article, boxes are about other things
+            if heading or (alike and own >= max(3, 0.2 * scores[best])):
                 kept.add(element)
     return kept if tree.tags[best] in ARTICLES else _with_between(tree, kept | _alike(tree, best, size, links), size, links)
 
