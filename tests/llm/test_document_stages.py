@@ -76,6 +76,14 @@ def test_chains_of_near_copies(spark):
     assert similarity_groups(documents.where("false")).count() == 0
 
 
+def test_a_repeated_id_links_the_copies_of_all_its_texts(spark):
+    """Made-up texts: document 1 has two, and each has a near copy."""
+    one, two = (" ".join(f"{w}{i}" for i in range(100)) for w in "xy")
+    rows = [(1, one), (1, two), (3, f"{two} more"), (2, f"{one} more"), (4, "alone here")]
+    found = similarity_groups(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "component_id").distinct().collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_benchmark_overlap_equals_direct_search(spark, folder):
     def words(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))

@@ -92,6 +92,11 @@ def may_link(sizes: np.ndarray, size: int, different: np.ndarray, percent: int)
     return 100 * shared >= percent * (sizes + size - shared)
 
 
+def set_print(grams: np.ndarray) -> bytes | None:
+    """128 bits that tell a set from others; none for an empty set."""
+    return b"".join(np.add.reduce(x).tobytes() for x in (mix(grams + _STEP), mix(grams ^ _STEP))) if len(grams) else None
+
+
 def _describe(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,9 +104,8 @@ def _describe(width: int):
                 rows: dict[str, list] = {"n_shingles": [], "print": [], "keys": [], "bits": []}
                 for grams in ngram_sets(part.column("text"), width):
                     some = len(grams) > 0
-                    whole = mix(grams + _STEP), mix(grams ^ _STEP)
                     rows["n_shingles"].append(len(grams))
-                    rows["print"].append(b"".join(np.add.reduce(x).tobytes() for x in whole) if some else None)
+                    rows["print"].append(set_print(grams))
                     rows["keys"].append(tile_keys(grams) if some else None)
                     rows["bits"].append(bitmap(grams).tobytes() if some else None)
                 yield pa.RecordBatch.from_arrays(
@@ -116,8 +120,11 @@ def _gather(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded(batch, "text"):
-                grams = [g.tobytes() for g in ngram_sets(part.column("text"), width)]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(grams, pa.binary())], ["doc_id", "grams"])
+                prints, grams = [], []
+                for own in ngram_sets(part.column("text"), width):
+                    prints.append(set_print(own))
+                    grams.append(own.tobytes())
+                yield pa.RecordBatch.from_arrays([pa.array(prints, pa.binary()), pa.array(grams, pa.binary())], ["print", "grams"])
 
     return run
 
@@ -232,19 +239,22 @@ def similarity_groups(documents: DataFrame, width: int = 5, percent: int = 80) -
         documents.mapInArrow(_describe(width), "doc_id long, n_shingles long, print binary, keys array<long>, bits binary"), "ngram-sets"
     )
     some = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    first = stored(some.groupBy("print").agg(F.min("doc_id").alias("kept")), "first-of-equal")  # stored, so that Spark can split many copies in the join
+    # Equal sets are one node of the search, numbered apart from documents, as a repeated doc_id may have several sets.
+    first = some.groupBy("print").agg(F.min("doc_id").alias("kept")).withColumn("node", F.monotonically_increasing_id())
+    first = stored(first, "first-of-equal")  # stored, so that Spark can split many copies in the join
     equal = stored(some.select("doc_id", "print").join(first, "print").select("doc_id", "kept"), "equal-sets")
-    single = equal.where("doc_id = kept").select("doc_id").distinct()
 
-    rows = some.join(single, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", F.explode("keys").alias("key"))
+    nodes = some.join(first.withColumnRenamed("kept", "doc_id"), ["print", "doc_id"]).drop("doc_id").withColumnRenamed("node", "doc_id")
+    rows = nodes.dropDuplicates(["doc_id"]).select("doc_id", F.explode("keys").alias("key"))
     rows = stored(rows, "tile-rows")
     tiles = rows.groupBy("key").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows")).where("rows > 1")
     members = stored(rows.join(tiles, "key"), "tiles")
 
-    candidates = members.select("doc_id").distinct()
-    sets = stored(some.select("doc_id", "n_shingles", "bits").dropDuplicates(["doc_id"]).join(candidates, "doc_id", "left_semi"), "bitmaps")
-    grams = documents.join(candidates, "doc_id", "left_semi").mapInArrow(_gather(width), "doc_id long, grams binary")
-    grams = stored(grams.dropDuplicates(["doc_id"]), "ngrams")
+    candidates = stored(members.select("doc_id").distinct().join(first.select(F.col("node").alias("doc_id"), "print", "kept"), "doc_id"), "candidates")
+    sets = stored(nodes.select("doc_id", "n_shingles", "bits").dropDuplicates(["doc_id"]).join(candidates, "doc_id", "left_semi"), "bitmaps")
+    texts = documents.join(candidates.select(F.col("kept").alias("doc_id")), "doc_id", "left_semi")
+    grams = texts.mapInArrow(_gather(width), "print binary, grams binary").dropDuplicates(["print"])
+    grams = stored(grams.join(candidates, "print").select("doc_id", "grams"), "ngrams")
 
     def linked(pairs: DataFrame) -> DataFrame:
         return _with_both(pairs.select("a", "b"), grams, grams="xy").mapInArrow(_verify(percent), "a long, b long")
@@ -272,7 +282,9 @@ def similarity_groups(documents: DataFrame, width: int = 5, percent: int = 80) -
     rest = open_tiles.mapInArrow(_search_tiles(percent), "a long, b long").distinct()
     links = links.union(stored(linked(rest), "links"))
 
-    groups = connected_components(links.union(equal.select("doc_id", "kept")))
+    for end in ("a", "b"):
+        links = links.join(first.select(F.col("node").alias(end), F.col("kept").alias(f"{end}_kept")), end)
+    groups = connected_components(links.select("a_kept", "b_kept").union(equal.select("doc_id", "kept")))
     return (
         described.select("doc_id", "n_shingles")
         .join(groups, F.col("doc_id") == F.col("node"), "left")
