@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from trafficlens.llm.packing import pack_pieces
+from trafficlens.llm.quality import score_quality, train_quality
 from trafficlens.llm.queries import contaminated_documents, packed_sequences, quality_scores, secrets_in_documents, similar_documents
 from trafficlens.llm.secret_scan import VOCABULARY, encoding_of, find_secrets, mask_secrets, secret_spans
 from trafficlens.llm.similarity_join import similarity_groups
@@ -181,6 +182,15 @@ def test_quality_of_held_out_documents(spark, medium):
     assert all(0 <= s <= 1 and p == (s >= 0.7) for _, p, s in known)
 
 
+def test_quality_is_also_learned_from_very_long_documents(spark):
+    """Made-up texts, all far longer than the passages taken of each."""
+    texts = {1: "Plain words that people read, one after another. " * 6000, 0: "### $$$ @@ x9 //// {{}} 77 " * 9000}
+    documents = spark.createDataFrame([(i, texts[i % 2]) for i in range(8)], "doc_id long, text string")
+    model = train_quality(documents, documents.selectExpr("doc_id", "doc_id % 2 AS quality"))
+    scores = {r["doc_id"]: r["score"] for r in score_quality(documents, model, ["doc_id"]).collect()}
+    assert all((s > 0.5) == (i % 2 == 1) for i, s in scores.items())
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, folder):
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     stages = dict(corpus_pipeline.STAGES)

@@ -18,8 +18,8 @@ from trafficlens.llm.text_columns import with_text_columns
 from trafficlens.llm.words import SPACED_WORDS, byte_table, find_words, mix
 
 PASSAGE_WORDS = 64
-#: The classifier learns from at most this many labelled documents, each of at most so many characters.
-TRAINING_DOCUMENTS, TRAINING_CHARACTERS = 12_000, 100_000
+#: The classifier learns from at most this many labelled documents, and so many passages of each.
+TRAINING_DOCUMENTS, TRAINING_PASSAGES = 12_000, 256
 HIDDEN, ATTENTION, EPOCHS, RATE = 16, 8, 400, 0.02
 
 _BYTE_CLASSES = [
@@ -120,18 +120,19 @@ class PassageAttention:
 def train_quality(documents: DataFrame, labels: DataFrame) -> PassageAttention | None:
     """Learn from labelled documents (doc_id, quality 0 or 1); None where no label has a document.
 
-    The sample is bounded by TRAINING_DOCUMENTS, taken in the order of a hash of doc_id, and leaves out
-    texts beyond TRAINING_CHARACTERS. Labels that are null or neither 0 nor 1 are ignored; of repeated
+    The sample is bounded by TRAINING_DOCUMENTS, taken in the order of a hash of doc_id. Of a text with
+    more than TRAINING_PASSAGES passages, so many are taken at even distances. Labels that are null or neither 0 nor 1 are ignored; of repeated
     ones the highest counts.
     """
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    held = documents.select("doc_id", "text").where(F.coalesce(F.length("text"), F.lit(0)) <= TRAINING_CHARACTERS).join(F.broadcast(sample), "doc_id")
+    held = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
     def prepare():
         def measure(texts: pa.Array) -> list[pa.Array]:
             measures, first = passage_measures(texts)
-            return [pa.array([measures[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())]
+            spread = (np.linspace(a, b - 1, min(b - a, TRAINING_PASSAGES)).astype(np.int64) for a, b in zip(first[:-1], first[1:]))
+            return [pa.array([measures[at].tobytes() for at in spread], pa.binary())]
 
         return measure
 
