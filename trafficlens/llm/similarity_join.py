@@ -244,11 +244,11 @@ def similarity_groups(documents: DataFrame, width: int = 5, percent: int = 80) -
     first = stored(first, "first-of-equal")  # stored, so that Spark can split many copies in the join
     equal = stored(some.select("doc_id", "print").join(first, "print").select("doc_id", "kept"), "equal-sets")
 
-    nodes = some.join(first.withColumnRenamed("kept", "doc_id"), ["print", "doc_id"]).drop("doc_id").withColumnRenamed("node", "doc_id")
-    rows = nodes.dropDuplicates(["doc_id"]).select("doc_id", F.explode("keys").alias("key"))
+    nodes = some.join(first.withColumnRenamed("kept", "doc_id"), ["print", "doc_id"]).withColumnsRenamed({"doc_id": "kept", "node": "doc_id"})
+    rows = nodes.dropDuplicates(["doc_id"]).select("doc_id", "kept", F.explode("keys").alias("key"))
     rows = stored(rows, "tile-rows")
-    tiles = rows.groupBy("key").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows")).where("rows > 1")
-    members = stored(rows.join(tiles, "key"), "tiles")
+    tiles = rows.groupBy("key").agg(F.min_by("doc_id", "kept").alias("least"), F.count("*").alias("rows")).where("rows > 1")
+    members = stored(rows.drop("kept").join(tiles, "key"), "tiles")
 
     candidates = stored(members.select("doc_id").distinct().join(first.select(F.col("node").alias("doc_id"), "print", "kept"), "doc_id"), "candidates")
     sets = stored(nodes.select("doc_id", "n_shingles", "bits").dropDuplicates(["doc_id"]).join(candidates, "doc_id", "left_semi"), "bitmaps")
