@@ -81,26 +81,20 @@ def kernel_features(features: Column) -> Column:
 # ---------------------------------------------------------------- splitting
 
 
-def train_test_split(labelled: DataFrame, seed: int = 42, bucket_bits: int = SPLIT_BUCKET_BITS) -> DataFrame:
-    """Assign each row to 'train' or 'test'; exactly floor(n/3)*2 train rows.
-
-    ``labelled`` needs unique ``row_id`` and ``detector``.  Rows are ranked
-    per detector by ``xxhash64(seed, row_id)``: a row's rank is its row
-    number inside its hash bucket plus the row count of the lower buckets of
-    its detector.  The lowest ``n - floor(n/3)*2`` ranks form the test set,
-    a uniform sample without replacement.  Bucket counts are one small row
-    per (detector, bucket), so their prefix sums are cheap and the join back
-    is a broadcast of a table with a fixed bound.
+def seeded_ranks(rows: DataFrame, seed: int = 42, bucket_bits: int = SPLIT_BUCKET_BITS) -> DataFrame:
+    """Rank each detector's rows at random: adds ``rank`` (from 1) and ``total``, the detector's rows.
+
+    ``rows`` needs ``row_id`` and ``detector``.  Rows are ranked by
+    ``xxhash64(seed, row_id)``: a row's rank is its row number inside its hash
+    bucket plus the row count of the lower buckets of its detector.  Rows that
+    share an id are told apart by their other columns.  Bucket counts are one
+    small row per (detector, bucket), so their prefix sums are cheap and the
+    join back is a broadcast of a table with a fixed bound.
     """
     h = F.xxhash64(F.lit(seed), F.col("row_id"))
     # Buckets are the top bits of the hash read as unsigned, so bucket order
     # and then signed order inside a bucket is the unsigned hash order.
-    keyed = labelled.select(
-        "row_id",
-        "detector",
-        h.alias("_h"),
-        F.shiftrightunsigned(h, 64 - bucket_bits).alias("_b"),
-    )
+    keyed = rows.withColumns({"_h": h, "_b": F.shiftrightunsigned(h, 64 - bucket_bits)})
     counts = keyed.groupBy("detector", "_b").agg(F.count(F.lit(1)).alias("_c"))
     w_cum = Window.partitionBy("detector").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     w_all = Window.partitionBy("detector")
@@ -108,19 +102,26 @@ def train_test_split(labelled: DataFrame, seed: int = 42, bucket_bits: int = SPL
         "detector",
         "_b",
         F.coalesce(F.sum("_c").over(w_cum), F.lit(0)).alias("_off"),
-        F.sum("_c").over(w_all).alias("_n"),
+        F.sum("_c").over(w_all).alias("total"),
     )
-    w_rank = Window.partitionBy("detector", "_b").orderBy("_h", "row_id")
+    w_rank = Window.partitionBy("detector", "_b").orderBy("_h", *rows.columns)
     ranked = keyed.withColumn("_r", F.row_number().over(w_rank)).join(
         F.broadcast(offsets), ["detector", "_b"]
     )
-    n = F.col("_n")
+    return ranked.select(*rows.columns, (F.col("_off") + F.col("_r")).alias("rank"), "total")
+
+
+def train_test_split(labelled: DataFrame, seed: int = 42, bucket_bits: int = SPLIT_BUCKET_BITS) -> DataFrame:
+    """Assign each row to 'train' or 'test'; exactly floor(n/3)*2 train rows.
+
+    The lowest ``n - floor(n/3)*2`` of a detector's seeded ranks form the
+    test set, a uniform sample without replacement.
+    """
+    n = F.col("total")
     n_test = n - F.floor(n / 3) * 2
-    rank = F.col("_off") + F.col("_r")
-    return ranked.select(
-        "row_id",
-        "detector",
-        F.when(rank <= n_test, F.lit("test")).otherwise(F.lit("train")).alias("part"),
+    return seeded_ranks(labelled, seed, bucket_bits).select(
+        *labelled.columns,
+        F.when(F.col("rank") <= n_test, F.lit("test")).otherwise(F.lit("train")).alias("part"),
     )
 
 
@@ -152,13 +153,33 @@ def fit_detector(
     weight``: 56 degree-3 monomials and the intercept.
     """
     attack = ATTACK_LABELS[detector]
+    n = train.count()
+    if n == 0:
+        raise ValueError(f"no training rows for detector {detector!r}")
+    coefs, intercept = fit_weights(train, attack, n, c, standardize, max_iter, tol)
+    rows = [
+        (model_id, detector, attack, attack, *exps, float(w * kernel_scale(exps)))
+        for exps, w in zip(cubic_exponents(), coefs)
+    ]
+    rows.append((model_id, detector, attack, attack, *([0] * N_FEATURES), intercept))
+    spark = train.sparkSession
+    return spark.createDataFrame(rows, model_table_schema())
+
+
+def fit_weights(
+    train: DataFrame,
+    attack: str,
+    n: int,
+    c: float,
+    standardize: bool = True,
+    max_iter: int = 100,
+    tol: float = 1e-6,
+) -> tuple[list[float], float]:
+    """Weights of the 56 ``kernel_features`` and the intercept, fitted to ``n`` rows of both labels."""
     data = train.select(
         array_to_vector(kernel_features(F.col("features"))).alias("kx"),
         (F.col("label") == attack).cast("double").alias("y"),
     )
-    n = data.count()
-    if n == 0:
-        raise ValueError(f"no training rows for detector {detector!r}")
     svc = LinearSVC(
         featuresCol="kx",
         labelCol="y",
@@ -169,14 +190,7 @@ def fit_detector(
         tol=tol,
     )
     fitted = svc.fit(data)
-    coefs = fitted.coefficients.toArray().tolist()
-    rows = [
-        (model_id, detector, attack, attack, *exps, float(w * kernel_scale(exps)))
-        for exps, w in zip(cubic_exponents(), coefs)
-    ]
-    rows.append((model_id, detector, attack, attack, *([0] * N_FEATURES), float(fitted.intercept)))
-    spark = train.sparkSession
-    return spark.createDataFrame(rows, model_table_schema())
+    return fitted.coefficients.toArray().tolist(), float(fitted.intercept)
 
 
 def model_table_schema() -> str:

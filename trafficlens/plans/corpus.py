@@ -8,13 +8,15 @@ fit when called, the result table stays lazy).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens import tables
 from trafficlens.functions import features as feat
 from trafficlens.functions.text import md5_hex as _md5_hex
-from trafficlens.operators import distributions, evaluation, requests, training
+from trafficlens.operators import distributions, evaluation, requests, training, validation
 from trafficlens.operators.detection import WEB_SQLI_MODEL, WEB_XSS_MODEL
 from trafficlens.operators.scoring import load_model
 from trafficlens.session import scratch_path
@@ -156,9 +158,7 @@ def detection_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _labelled_split(spark: SparkSession, folder: str, seed: int) -> DataFrame:
-    labelled = corpus_src.read_corpus(_corpus(spark, folder))
-    split = training.train_test_split(labelled.select("row_id", "detector"), seed)
-    return labelled.join(split.drop("detector"), "row_id")
+    return training.train_test_split(read_corpus(spark, folder), seed)
 
 
 def train_test_split(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -235,6 +235,16 @@ def train_detectors(
     )
 
 
+def cross_validate_detectors(
+    spark: SparkSession,
+    folder: str,
+    penalties: Sequence[float] = validation.PENALTIES,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Errors of each detector under each penalty by cross-validation, with the best penalty marked."""
+    return validation.cross_validate(read_corpus(spark, folder), penalties, seed=seed)
+
+
 def save_load_model(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Save every model of the detector table, then load them back."""
     models = tables.load(spark, folder, tables.MODEL_TABLE)
