@@ -18,44 +18,74 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.llm.storage import stored
-from trafficlens.llm.text_columns import with_text_columns
-from trafficlens.llm.words import ALPHANUMERIC_WORDS, find_words, mix
+from trafficlens.llm.text_columns import TextFunction, with_text_columns
+from trafficlens.llm.words import ALPHANUMERIC_WORDS, bounded, find_words, mix
 
 #: Characters of benchmark text searched for in one pass over the documents.
-PASS_CHARACTERS = 50_000_000
+PASS_CHARACTERS = 25_000_000
 #: Possible ends that one cursor visits; all cursors of a batch move together.
 STRETCH = 512
 _STEP = np.uint64(0x94D049BB133111EB)
 
 
-def _run_hashes(runs: np.ndarray) -> np.ndarray:
-    total = np.zeros(len(runs), np.uint64)
-    for k in range(runs.shape[1]):
-        total = total * _STEP + runs[:, k]
+def _run_hashes(words: np.ndarray, at: np.ndarray, length: int, salt: int) -> np.ndarray:
+    """A hash of the `length` words from each place on."""
+    total = np.full(len(at), salt, np.uint64)
+    for k in range(length):
+        total *= _STEP
+        total += words[at + k]
     return mix(total)
 
 
+def _same_runs(words: np.ndarray, at: np.ndarray, others: np.ndarray, other_at: np.ndarray, length: int) -> np.ndarray:
+    same = np.ones(len(at), bool)
+    for k in range(length):
+        same &= words[at + k] == others[other_at + k]
+    return same
+
+
 @dataclass
 class Patterns:
-    """Patterns of one length, sorted by hash, with the items that hold each and the shift table."""
+    """Patterns of one length, sorted by hash, with the shift table.
+
+    A pattern is a place in `words`, the words of all items. Those from `first[i]` to `first[i + 1]` of
+    `items` are the numbers of the items that hold pattern i.
+    """
 
     words: np.ndarray
+    length: int
+    salt: int
+    at: np.ndarray
     hashes: np.ndarray
-    items: list[frozenset[str]]
+    first: np.ndarray
+    items: np.ndarray
     shifts: np.ndarray
 
     @classmethod
-    def of(cls, found: dict[bytes, set[str]], length: int) -> Patterns:
-        words = np.frombuffer(b"".join(found), np.uint64).reshape(-1, length)
-        hashes = _run_hashes(words)
-        order = np.argsort(hashes)
-        items = [frozenset(x) for x in found.values()]
-        size = 1 << max(12, (16 * len(words)).bit_length())
+    def of(cls, words: np.ndarray, at: np.ndarray, item: np.ndarray, length: int) -> Patterns:
+        """Patterns at the places `at`, each in one item; a negative number stands for an item without id."""
+        salt = 0
+        while True:
+            hashes = _run_hashes(words, at, length, salt)
+            order = np.lexsort((item, hashes))
+            hashes, places, items = hashes[order], at[order], item[order]
+            new = np.ones(len(at), bool)
+            new[1:] = hashes[1:] != hashes[:-1]
+            again = np.flatnonzero(~new)
+            if _same_runs(words, places[again], words, places[again - 1], length).all():
+                break
+            salt += 1  # different runs had the same hash
+        held = items >= 0
+        held[again] &= items[again] != items[again - 1]
+        starts = np.flatnonzero(new)
+        first = np.concatenate([[0], np.cumsum(held)])[np.append(starts, len(at))].astype(np.int32)
+        size = 1 << max(12, (8 * len(starts)).bit_length())
         block = min(2, length)
         shifts = np.full(size, length - block + 1, np.uint8)
+        places = places[starts]
         for end in range(block - 1, length):  # later ends have smaller shifts and overwrite
-            shifts[cls._pairs(words[:, end], words[:, end - 1] if block == 2 else None, size)] = length - 1 - end
-        return cls(words[order], hashes[order], [items[i] for i in order], shifts)
+            shifts[cls._pairs(words[places + end], words[places + end - 1] if block == 2 else None, size)] = length - 1 - end
+        return cls(words, length, salt, places, hashes[starts], first, items[held], shifts)
 
     @staticmethod
     def _pairs(last: np.ndarray, before: np.ndarray | None, size: int) -> np.ndarray:
@@ -64,7 +94,7 @@ class Patterns:
 
     def search(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ends of occurrences among the words of texts that begin at `first`, and their patterns."""
-        length = self.words.shape[1]
+        length = self.length
         low, high = first[:-1] + length - 1, first[1:]
         cursors = np.maximum(0, -(-(high - low) // STRETCH))
         text = np.repeat(np.arange(len(low)), cursors)
@@ -78,43 +108,62 @@ class Patterns:
             going = at < to
             at, to = at[going], to[going]
         ends = np.concatenate(possible) if possible else np.zeros(0, np.int64)
-        runs = hashes[ends[:, None] + np.arange(1 - length, 1)]
-        pattern = np.minimum(np.searchsorted(self.hashes, _run_hashes(runs)), len(self.hashes) - 1)
-        same = (self.words[pattern] == runs).all(axis=1)
+        starts = ends + 1 - length
+        pattern = np.minimum(np.searchsorted(self.hashes, _run_hashes(hashes, starts, length, self.salt)), len(self.hashes) - 1)
+        same = _same_runs(hashes, starts, self.words, self.at[pattern], length)
         return ends[same], pattern[same]
 
-
-def patterns_of(items: list[tuple[str | None, str | None]], window: int) -> list[Patterns]:
-    """Patterns of (item_id, text) pairs, by length."""
-    words = find_words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC_WORDS)
-    hashes = words.hashes()
-    found: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
-    for (item, _), first, last in zip(items, words.first[:-1], words.first[1:]):
-        length = min(window, last - first)
-        for at in range(first, last - length + 1) if length else ():
-            found[length][hashes[at : at + length].tobytes()].update([] if item is None else [item])
-    return [Patterns.of(runs, int(length)) for length, runs in found.items()]
-
-
-def _searcher(patterns: list[Patterns]):
+    def items_of(self, patterns: np.ndarray) -> np.ndarray:
+        """The numbers of all items that hold one of the patterns."""
+        patterns = np.unique(patterns)
+        n = self.first[patterns + 1] - self.first[patterns]
+        return np.unique(self.items[np.repeat(self.first[patterns] - np.cumsum(n) + n, n) + np.arange(n.sum())])
+
+
+def patterns_of(items: list[tuple[str | None, str | None]], window: int) -> tuple[list[str], list[Patterns]]:
+    """The sorted ids of (item_id, text) pairs, by which items are numbered, and their patterns by length."""
+    names = sorted({item for item, _ in items if item is not None})
+    numbers = {name: i for i, name in enumerate(names)}
+    number = np.array([numbers.get(item, -1) for item, _ in items], np.int32)
+    texts = pa.record_batch({"text": pa.array([text for _, text in items], pa.large_string())})
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for part in bounded(texts, "text"):  # a few megabytes at a time, as finding words takes many times their size
+        found = find_words(part.column("text"), ALPHANUMERIC_WORDS)
+        hashes.append(found.hashes())
+        counts.append(found.counts)
+    words, count = np.concatenate(hashes), np.concatenate(counts)
+    begin, lengths = np.cumsum(count) - count, np.minimum(count, window)
+    patterns = []
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        own = np.flatnonzero(lengths == length)
+        n = count[own] - length + 1
+        at = np.repeat((begin[own] - np.cumsum(n) + n).astype(np.int32), n)
+        at += np.arange(len(at), dtype=np.int32)
+        patterns.append(Patterns.of(words, at, np.repeat(number[own], n), length))
+    return names, patterns
+
+
+def benchmark_searcher(names: list[str], patterns: list[Patterns]) -> TextFunction:
+    """Finds the number of words of each text, the places of those in a pattern, and the items' ids."""
     def search(texts: pa.Array) -> list[pa.Array]:
         words = find_words(texts, ALPHANUMERIC_WORDS)
         hashes = words.hashes()
         edges = np.zeros(len(hashes) + 1, np.int64)
-        items: dict[int, set[str]] = defaultdict(set)
+        items: dict[int, set[int]] = defaultdict(set)
         for group in patterns:
             ends, which = group.search(hashes, words.first)
-            np.add.at(edges, ends + 1 - group.words.shape[1], 1)
+            np.add.at(edges, ends + 1 - group.length, 1)
             np.add.at(edges, ends + 1, -1)
-            for text, pattern in zip(np.searchsorted(words.first, ends, side="right") - 1, which):
-                items[int(text)] |= group.items[pattern]
-        covered = np.cumsum(edges)[:-1] > 0
-        hits: list[list[int]] = [[] for _ in range(len(texts))]
-        places = np.flatnonzero(covered)
-        for text, place in zip(np.searchsorted(words.first, places, side="right") - 1, places):
-            hits[text].append(int(place - words.first[text]))
-        found = [sorted(items[i]) if i in items else [] for i in range(len(texts))]
-        return [pa.array(words.counts, pa.int64()), pa.array(hits, pa.list_(pa.int64())), pa.array(found, pa.list_(pa.string()))]
+            text = np.searchsorted(words.first, ends, side="right") - 1
+            order = np.argsort(text, kind="stable")
+            hit, begin = np.unique(text[order], return_index=True)
+            for i, own in zip(hit.tolist(), np.split(which[order], begin[1:])):
+                items[i].update(group.items_of(own).tolist())
+        places = np.flatnonzero(np.cumsum(edges)[:-1] > 0)
+        of_text = np.searchsorted(places, words.first)
+        hits = pa.ListArray.from_arrays(pa.array(of_text.astype(np.int32)), pa.array(places - np.repeat(words.first[:-1], np.diff(of_text))))
+        found = [[names[k] for k in sorted(items[i])] if i in items else [] for i in range(len(texts))]
+        return [pa.array(words.counts, pa.int64()), hits, pa.array(found, pa.list_(pa.string()))]
 
     return search
 
@@ -139,7 +188,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, keep: list[str
         share = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k).collect()
         patterns = documents.sparkSession.sparkContext.broadcast(patterns_of([tuple(x) for x in share], window))
         held = list(dict.fromkeys([*keep, *(["text"] if k < passes - 1 else []), *(["hits_so_far", "items_so_far"] if earlier else [])]))
-        found = with_text_columns(found, held, added, lambda patterns=patterns: _searcher(patterns.value))
+        found = with_text_columns(found, held, added, lambda patterns=patterns: benchmark_searcher(*patterns.value))
         if earlier:
             for new, old in (("hit_words", "hits_so_far"), ("items", "items_so_far")):
                 found = found.withColumn(new, F.array_sort(F.array_union(new, old))).drop(old)
