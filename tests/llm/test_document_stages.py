@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pickle
 import re
 import time
 import zlib
@@ -11,11 +12,14 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from trafficlens.llm import packing
+from trafficlens.llm.decontamination import benchmark_searcher, patterns_of
 from trafficlens.llm.packing import pack_pieces
 from trafficlens.llm.quality import score_quality, train_quality
 from trafficlens.llm.queries import contaminated_documents, packed_sequences, quality_scores, secrets_in_documents, similar_documents
@@ -106,6 +110,22 @@ def test_benchmark_overlap_equals_direct_search(spark, folder):
     assert in_order(map(tuple, contaminated_documents(spark, folder).collect())) == in_order(want)
 
 
+def test_patterns_stay_small_and_know_all_their_items():
+    """Made-up items: some share a run of words, one repeats a word, one has no id."""
+    draw = np.random.default_rng(5)
+    items = [(f"i{k}", " ".join(f"w{n}" for n in draw.integers(0, 5000, 80))) for k in range(5000)]
+    shared = "a b c d e f g h i j"
+    items += [("same", shared), ("alike", f"x {shared} y"), (None, f"{shared} z"), ("again", "t " * 500), ("short", "only three words")]
+    names, patterns = patterns_of(items, 10)
+    characters = sum(len(text) for _, text in items)
+    assert len(pickle.dumps(patterns, protocol=5)) < 8 * characters
+    search = benchmark_searcher(names, patterns)
+    counts, hits, found = search(pa.array([f"so {shared} q", "t " * 12, None, "a b c", "only three words z", f"{shared} z"]))
+    assert found.to_pylist() == [["alike", "same"], ["again"], [], [], ["short"], ["alike", "same"]]
+    assert hits.to_pylist() == [[*range(1, 11)], [*range(12)], [], [], [0, 1, 2], [*range(11)]]
+    assert counts.to_pylist() == [12, 12, 0, 3, 4, 11]
+
+
 def base_spans(text: str | None) -> list:
     """Runs of the allowed characters, tested afterwards, as the definition has it."""
     text, found = text or "", []
@@ -173,6 +193,18 @@ def test_packing_odd_pieces(spark):
     assert pack_pieces(pieces.where("false")).count() == 0
 
 
+def test_repeated_pieces_are_dealt_evenly(spark, monkeypatch):
+    """Made-up pieces: one row many times, with columns named like those that packing adds on its way."""
+    monkeypatch.setattr(packing, "SHARE", 500)
+    pieces = spark.range(4000).selectExpr("CAST(NULL AS LONG) AS doc_id", "0 AS piece", "700L AS length", "'x' AS again", "'y' AS share", "'z' AS row")
+    packed = pack_pieces(pieces)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert packed.count() == 4000
+    assert packed.select("sequence_id").distinct().count() == 2000
+    shares = packed.groupBy((F.col("sequence_id") / 2**32).cast("long")).count().collect()
+    assert len(shares) > 8 and max(r["count"] for r in shares) < 700
+
+
 def test_quality_of_held_out_documents(spark, medium):
     scores = quality_scores(spark, medium)
     labels = spark.read.parquet(f"{medium}/labels.parquet").groupBy("doc_id").agg(F.max("quality").alias("quality"))

@@ -109,7 +109,7 @@ def _packer(capacity: int, last: bool):
                 at += bins.sizes[item]
         first = share.column("share")[0].as_py() << 32
         columns = {"sequence_id": pa.array(first + sequence), "offset": pa.array(offset), "again": pa.array(again == 1)}
-        return pa.table({c: share.column(c) for c in share.column_names if c not in ("share", *columns)} | columns)
+        return pa.table({c: share.column(c) for c in ("piece", "length", "row")} | columns)
 
     return pack
 
@@ -120,18 +120,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Each row has a length from 1 to `capacity`; other columns are kept, but for those named
     sequence_id and offset. Sequences have no gaps before their end. No rows give no sequences.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id long, offset long, again boolean"
+    names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    kept = F.struct(*(F.col(f"`{c}`") for c in names)).alias("piece")
+    # Shares are dealt by a number that each row keeps, so that repeated rows don't meet in one.
+    pieces = stored(pieces.select(kept, F.col("length").cast("long").alias("length"), F.monotonically_increasing_id().alias("row")), "pieces")
+    schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id long, offset long, again boolean"
     packed, level = [], 0
     while True:
         shares = max(1, -(-pieces.count() // SHARE))
-        spread = pieces.withColumn("share", F.lit(level << 24) + F.pmod(F.xxhash64(*(c for c in ("doc_id", "piece") if c in pieces.columns), "length"), F.lit(shares)))
+        spread = pieces.withColumn("share", F.lit(level << 24) + F.pmod(F.xxhash64("row"), F.lit(shares)))
         done = stored(spread.groupBy("share").applyInArrow(_packer(capacity, shares == 1), schema), "packed")
-        packed.append(done.where("NOT again").drop("again"))
+        packed.append(done.where("NOT again"))
         if shares == 1:
             break
-        pieces, level = done.where("again").drop("again", "sequence_id", "offset"), level + 1
+        pieces, level = done.where("again").select("piece", "length", "row"), level + 1
     result = packed[0]
     for more in packed[1:]:
         result = result.union(more)
-    return result
+    return result.select(*(F.col(f"piece.`{c}`") for c in names), "sequence_id", "offset")
