@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trafficlens.operators.alerts import alert_doc_id, alert_document
 from trafficlens.operators.requests import featurize_requests, filter_requests
 from trafficlens.operators.scoring import Model, raised_alerts, score_both
+from trafficlens.sources.json_log import as_record
 from trafficlens.sources.topics import MESSAGE_KEY
 
 WEB_SQLI_MODEL = "sqli_web_v1"
@@ -39,12 +40,12 @@ def detect_all(accepted: DataFrame, sqli: Model, xss: Model, keep: list[str] | N
 
 def alert_documents(accepted: DataFrame, sqli: Model, xss: Model) -> DataFrame:
     """Index rows of the web detector: doc_id, alarm_type and the alert body."""
-    scored = score_requests(accepted, sqli, xss, keep=[*MESSAGE_KEY, "record"])
+    scored = score_requests(accepted, sqli, xss, keep=[*MESSAGE_KEY, "body"])
     alerts = raised_alerts(scored)
     return alerts.select(
         alert_doc_id(F.col("alarm_type")).alias("doc_id"),
         "alarm_type",
-        alert_document(F.col("record"), F.col("alarm_type")).alias("doc"),
+        alert_document(as_record(F.col("body")), F.col("alarm_type")).alias("doc"),
     )
 
 
@@ -59,10 +60,10 @@ def score_saved(accepted: DataFrame, saved: Model, keep: list[str] | None = None
 
 def saved_alert_documents(accepted: DataFrame, saved: Model, alarm_type: str = "SqlInjection") -> DataFrame:
     """Index rows of the saved-model SQLi detector."""
-    scored = score_saved(accepted, saved, keep=[*MESSAGE_KEY, "record"]).where(F.col("positive"))
+    scored = score_saved(accepted, saved, keep=[*MESSAGE_KEY, "body"]).where(F.col("positive"))
     alarm = F.lit(alarm_type)
     return scored.select(
         alert_doc_id(alarm).alias("doc_id"),
         alarm.alias("alarm_type"),
-        alert_document(F.col("record"), alarm).alias("doc"),
+        alert_document(as_record(F.col("body")), alarm).alias("doc"),
     )

@@ -178,12 +178,12 @@ def detect_all_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def to_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """SQLi alerts of the web model as pruned alert documents."""
     sqli, xss = _web_models(spark, folder)
-    scored = detection.score_requests(_accepted(spark, folder), sqli, xss, keep=[*MESSAGE_KEY, "record"])
+    scored = detection.score_requests(_accepted(spark, folder), sqli, xss, keep=[*MESSAGE_KEY, "body"])
     hits = scored.where((F.col("model_id") == sqli.model_id) & (F.col("margin") > 0))
     return hits.select(
         *MESSAGE_KEY,
         "alarm_type",
-        alerts.alert_document(F.col("record"), F.col("alarm_type")).alias("doc"),
+        alerts.alert_document(json_log.as_record(F.col("body")), F.col("alarm_type")).alias("doc"),
     ).dropDuplicates(MESSAGE_KEY)
 
 
@@ -269,6 +269,6 @@ def mirrored_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def attack_sessions(spark: SparkSession, folder: str, gap_minutes: float = GAP_MINUTES) -> DataFrame:
     """Alerts of both web models joined into sessions of one address each."""
-    alerts = detection.detect_all(_accepted(spark, folder), *_web_models(spark, folder), keep=[*MESSAGE_KEY, "src_ip", "ts", "record"])
-    timed = alerts.select(*MESSAGE_KEY, "src_ip", "alarm_type", json_log.parse_request_time(F.col("ts")).alias("at"), json_log.string_field(F.col("record"), "host").alias("host"))
+    alerts = detection.detect_all(_accepted(spark, folder), *_web_models(spark, folder), keep=[*MESSAGE_KEY, "src_ip", "ts", "body"])
+    timed = alerts.select(*MESSAGE_KEY, "src_ip", "alarm_type", json_log.parse_request_time(F.col("ts")).alias("at"), json_log.body_field(F.col("body"), "host").alias("host"))
     return _attack_sessions(timed, gap_minutes)

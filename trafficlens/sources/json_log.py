@@ -44,44 +44,59 @@ def _parse_columns(value: Column, mark: str) -> dict[str, Column]:
 
 
 def _classify_columns(value: Column, valid_utf8: Column, wrapped: Column, mark: str) -> tuple[Column, Column]:
-    """(reason, record) from the parsed columns."""
+    """(reason, body) from the parsed columns."""
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     second = F.try_variant_get(wrapped, "$[1]", "string")
     third = F.try_variant_get(wrapped, "$[2]", "variant")
     one_text = first.isNotNull() & second.eqNullSafe(F.lit(mark)) & third.isNull()
-    record = F.try_variant_get(wrapped, "$[0]", "map<string,variant>")
+    # Of valid JSON texts only objects begin with a brace.
+    is_object = value.cast("string").rlike(r"\A[ \t\r\n]*\{")
     reason = (
         F.when(value.isNull(), F.lit("null_value"))
         .when(~valid_utf8, F.lit("invalid_utf8"))
         .when(~one_text, F.lit("invalid_json"))
-        .when(record.isNull(), F.lit("not_object"))
+        .when(~is_object, F.lit("not_object"))
     )
-    return reason, record
+    return reason, first
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
-    """Add ``reason`` (null for accepted messages) and ``record``.
+    """Add ``reason`` (null for accepted messages), ``body`` and ``record``.
 
-    ``record`` is the parsed object as ``MAP<STRING, VARIANT>``; null for
-    set-aside messages.  Each value is parsed once: the parse sits behind a
-    generator, so filters on ``reason`` cannot copy it.
+    ``body`` is the parsed object as VARIANT and ``record`` the same as
+    ``MAP<STRING, VARIANT>``; both are null for set-aside messages.  Each value
+    is parsed once: the parse sits behind a generator, so filters on ``reason``
+    cannot copy it.  The map costs more than the parse, so it is left to the
+    queries that use it.
     """
     apply_required_conf(messages.sparkSession)
     from trafficlens.operators.requests import materialize
 
     mark = uuid.uuid4().hex
     parsed = materialize(messages, _parse_columns(F.col("value"), mark))
-    reason, record = _classify_columns(F.col("value"), F.col("_utf8"), F.col("_wrapped"), mark)
-    staged = materialize(parsed, {"reason": reason, "record": record})
-    return staged.withColumn("record", F.when(F.col("reason").isNull(), F.col("record"))).drop(
-        "_utf8", "_wrapped"
-    )
+    reason, body = _classify_columns(F.col("value"), F.col("_utf8"), F.col("_wrapped"), mark)
+    staged = materialize(parsed, {"reason": reason, "body": body}).drop("_utf8", "_wrapped")
+    accepted_body = F.when(F.col("reason").isNull(), F.col("body"))
+    return staged.withColumns({"body": accepted_body, "record": as_record(accepted_body)})
+
+
+def as_record(body: Column) -> Column:
+    """The top-level fields of a parsed object as ``MAP<STRING, VARIANT>``."""
+    return F.try_variant_get(body, "$", "map<string,variant>")
+
+
+def _string(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
 def string_field(record: Column, name: str) -> Column:
     """The field's value when it is a JSON string, else null."""
-    v = record.getItem(name)
-    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+    return _string(record.getItem(name))
+
+
+def body_field(body: Column, name: str) -> Column:
+    """The same, read from the parsed object without its map."""
+    return _string(F.try_variant_get(body, f"$.{name}", "variant"))
 
 
 def fields_as_json(record: Column) -> Column:
@@ -89,18 +104,25 @@ def fields_as_json(record: Column) -> Column:
     return F.transform_values(record, lambda _k, v: F.to_json(v))
 
 
-def accepted(classified: DataFrame) -> DataFrame:
-    """Messages holding one JSON object, with the detector's string fields."""
-    rec = F.col("record")
-    return classified.where(F.col("reason").isNull()).select(
+def read_fields(classified: DataFrame) -> DataFrame:
+    """Every message with the detector's string fields, null where it was set aside."""
+    return classified.select(
         *MESSAGE_KEY,
-        F.col("key"),
+        "key",
         F.col("timestamp").alias("broker_ts"),
-        *[string_field(rec, name).alias(name) for name in STRING_FIELDS],
-        rec.alias("record"),
+        *[body_field(F.col("body"), name).alias(name) for name in STRING_FIELDS],
+        "body",
+        "record",
+        "value",
+        "reason",
     )
 
 
+def accepted(classified: DataFrame) -> DataFrame:
+    """Messages holding one JSON object, with the detector's string fields."""
+    return read_fields(classified.where(F.col("reason").isNull())).drop("value", "reason")
+
+
 def decode_json(messages: DataFrame) -> DataFrame:
     """Typed columns plus the whole record as a map of JSON texts."""
     return accepted(classify_messages(messages)).select(
