@@ -121,70 +121,63 @@ def _detection_batch(
     sink,
 ) -> None:
     # The stream already dropped copies (within the watermark); each batch
-    # is spread over the cores for the per-message work.
-    batch = spread(batch).persist()
+    # is spread over the cores for the per-message work.  Kept between the
+    # reports is each message as read, once: the fields that the filter needs,
+    # the parsed object, and the raw value only of those set aside.
+    fields = json_log.read_fields(json_log.classify_messages(spread(batch)))
+    raw = F.when(F.col("reason").isNotNull(), F.col("value")).alias("raw")
+    held = fields.select(*MESSAGE_KEY, "http_type", "method", "uri", "data", "body", "reason", raw).persist()
     try:
-        classified = json_log.classify_messages(batch).persist()
-        bad = classified.where(F.col("reason").isNotNull()).select(
-            *MESSAGE_KEY, F.col("value").alias("raw"), "reason"
-        )
-        accepted = json_log.accepted(classified)
+        bad = held.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "raw", "reason")
+        accepted = held.where(F.col("reason").isNull()).drop("raw", "reason")
         missing = requests.requests_missing_fields(accepted).select(
             *MESSAGE_KEY, F.lit(None).cast("binary").alias("raw"), "reason"
         )
         _report(settings, "set_aside", bad.unionByName(missing), batch_id)
 
         depth = (1, 1) if variant == "single" else (2, 1)
-        filtered = requests.filter_requests(accepted, *depth)
-        kept = filtered.select(*MESSAGE_KEY, "method", "uri", "data").persist()
-        n = kept.count()
-        count_row = batch.sparkSession.createDataFrame(
-            [(variant, n)], "variant STRING, requests BIGINT"
-        )
-        _report(settings, "request_counts", count_row, batch_id)
+        kept = requests.filter_requests(accepted, *depth).select(*MESSAGE_KEY, "method", "uri", "data")
+        counted = kept.groupBy().agg(F.lit(variant).alias("variant"), F.count(F.lit(1)).alias("requests"))
+        _report(settings, "request_counts", counted, batch_id)
         preview = kept.limit(PREVIEW_ROWS)
         _report(settings, "preview", preview, batch_id)
         if settings.print_batches:
-            print(f"batch {batch_id}: {n} filtered requests ({variant})")
+            print(f"batch {batch_id}: {kept.count()} filtered requests ({variant})")
             preview.show(PREVIEW_ROWS, truncate=80)
-        kept.unpersist()
 
-        _report(settings, "messages", classified.groupBy().count(), batch_id)
+        _report(settings, "messages", held.groupBy().count(), batch_id)
         alerts = alerts_fn(accepted).persist()
         sink.write(alerts, batch_id, settings.run)
         _report(settings, "alert_hours", alerts_by_hour(alerts), batch_id)
         alerts.unpersist()
-        classified.unpersist()
     finally:
-        batch.unpersist()
+        held.unpersist()
 
 
 def web_alert_rows(accepted: DataFrame, sqli: Model, xss: Model) -> DataFrame:
     """``doc_id, alarm_type, doc, src_ip`` plus message keys for both web models."""
     scored = detection.score_requests(
-        accepted, sqli, xss, keep=[*MESSAGE_KEY, "record", "src_ip", "ts"]
+        accepted, sqli, xss, keep=[*MESSAGE_KEY, "body"]
     )
     hits = raised_alerts(scored)
     return hits.select(
         alert_doc_id(F.col("alarm_type")).alias("doc_id"),
         *MESSAGE_KEY,
         "alarm_type",
-        "src_ip",
-        "ts",
-        alert_document(F.col("record"), F.col("alarm_type")).alias("doc"),
+        *(json_log.body_field(F.col("body"), name).alias(name) for name in ("src_ip", "ts")),
+        alert_document(json_log.as_record(F.col("body")), F.col("alarm_type")).alias("doc"),
     )
 
 
 def saved_alert_rows(accepted: DataFrame, saved: Model, alarm_type: str = "SqlInjection") -> DataFrame:
-    scored = detection.score_saved(accepted, saved, keep=[*MESSAGE_KEY, "record", "src_ip", "ts"])
+    scored = detection.score_saved(accepted, saved, keep=[*MESSAGE_KEY, "body"])
     alarm = F.lit(alarm_type)
     return scored.where(F.col("positive")).select(
         alert_doc_id(alarm).alias("doc_id"),
         *MESSAGE_KEY,
         alarm.alias("alarm_type"),
-        "src_ip",
-        "ts",
-        alert_document(F.col("record"), alarm).alias("doc"),
+        *(json_log.body_field(F.col("body"), name).alias(name) for name in ("src_ip", "ts")),
+        alert_document(json_log.as_record(F.col("body")), alarm).alias("doc"),
     )
 
 
