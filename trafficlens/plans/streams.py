@@ -25,15 +25,23 @@ from trafficlens.streaming.sinks import FileIndex, FileTopic
 WEB_ALERT_INDEX = "web-alerts"
 SQLI_ALERT_INDEX = "sqli-alerts"
 
+#: Tasks that share a batch of a run to the end of a topic.
+TASKS_PER_CORE = 3
+
 
 def replay_settings(spark: SparkSession, name: str) -> jobs.StreamSettings:
-    """Fresh checkpoint and report folders; process everything present now."""
+    """Fresh checkpoint and report folders; process everything present now.
+
+    Every task of a batch takes some time whatever it holds, so there are a few
+    for each core, not as many as the session has for large shuffles.
+    """
     base = scratch_path(spark, name)
     return jobs.StreamSettings(
         checkpoint=f"{base}/checkpoint",
         reports=f"{base}/reports",
         trigger="available_now",
         no_data_batches=False,
+        state_tasks=TASKS_PER_CORE * spark.sparkContext.defaultParallelism,
     )
 
 

@@ -56,6 +56,9 @@ class StreamSettings:
     #: the end of a topic turns it off: its last batch would only evict
     #: state that the next run evicts in its first batch anyway.
     no_data_batches: bool = True
+    #: Most tasks that the delivered offsets are dealt to.  The first start
+    #: of a job fixes their number; None leaves it to the session.
+    state_tasks: int | None = None
     extra: dict = field(default_factory=dict)
 
     @property
@@ -70,18 +73,23 @@ class StreamSettings:
         return writer.option("checkpointLocation", self.checkpoint)
 
     def start(self, writer, spark: SparkSession) -> StreamingQuery:
-        """Start the query; the session setting for batches without input
-        is read once at start, so it is set only around the call."""
-        key = "spark.sql.streaming.noDataMicroBatches.enabled"
-        before = spark.conf.get(key, None)
-        spark.conf.set(key, str(self.no_data_batches).lower())
+        """Start the query; the session settings for batches without input and
+        for shuffles are read once at start, so they are set only around the call."""
+        shuffles = "spark.sql.shuffle.partitions"
+        wanted = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.no_data_batches).lower()}
+        if self.state_tasks:
+            wanted[shuffles] = str(min(self.state_tasks, int(spark.conf.get(shuffles))))
+        before = {key: spark.conf.get(key, None) for key in wanted}
         try:
+            for key, value in wanted.items():
+                spark.conf.set(key, value)
             return self.apply(writer).start()
         finally:
-            if before is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, before)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def deduplicated(stream: DataFrame, watermark: str | None = None) -> DataFrame:
