@@ -55,6 +55,21 @@ def test_sessions_end_with_a_gap_of_thirty_minutes(spark):
     assert [s[3] for s in want if s[0] == "quiet"] == [1, 4]
 
 
+def test_sessions_work_out_each_alert_once(spark):
+    """Made-up alerts, counted as they are made."""
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(host):
+        made.add(1)
+        return host
+
+    rows = [("t", 0, k, "a", dt.datetime(2026, 1, 1, k), "h", "Xss") for k in range(20)]
+    alerts = spark.createDataFrame(rows, "topic string, partition int, offset long, src_ip string, at timestamp, host string, alarm_type string")
+    assert attack_sessions(alerts.withColumn("host", counted("host"))).count() == 20
+    assert made.value == 20
+
+
 def test_sessions_add_up_to_all_alerts(spark, folder):
     found = http.attack_sessions(spark, folder)
     assert found.columns == ["src_ip", "started", "ended", "requests", "sqli", "xss", "hosts"]

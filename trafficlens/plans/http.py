@@ -270,5 +270,5 @@ def mirrored_requests(spark: SparkSession, folder: str) -> DataFrame:
 def attack_sessions(spark: SparkSession, folder: str, gap_minutes: float = GAP_MINUTES) -> DataFrame:
     """Alerts of both web models joined into sessions of one address each."""
     alerts = detection.detect_all(_accepted(spark, folder), *_web_models(spark, folder), keep=[*MESSAGE_KEY, "src_ip", "ts", "body"])
-    timed = alerts.select(*MESSAGE_KEY, "src_ip", "alarm_type", json_log.parse_request_time(F.col("ts")).alias("at"), json_log.body_field(F.col("body"), "host").alias("host"))
-    return _attack_sessions(timed, gap_minutes)
+    timed = requests.materialize(alerts, {"at": json_log.parse_request_time(F.col("ts")), "host": json_log.body_field(F.col("body"), "host")})
+    return _attack_sessions(timed.select(*MESSAGE_KEY, "src_ip", "alarm_type", "at", "host"), gap_minutes)
