@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.operators.alerts import alert_doc_id, alert_document
-from trafficlens.operators.requests import featurize_requests, filter_requests
+from trafficlens.operators.requests import featurize_requests, filter_requests, materialize
 from trafficlens.operators.scoring import Model, raised_alerts, score_both
 from trafficlens.sources.json_log import as_record
 from trafficlens.sources.topics import MESSAGE_KEY
@@ -54,8 +54,9 @@ def score_saved(accepted: DataFrame, saved: Model, keep: list[str] | None = None
     keep = keep or MESSAGE_KEY
     filtered = filter_requests(accepted, 2, 1)
     feats = featurize_requests(filtered, 2, 2, detectors=("sqli",), filter_depths=(2, 1))
-    margin = saved.margin(F.col("sql_features"))
-    return feats.select(*keep, margin.alias("margin")).withColumn("positive", F.col("margin") > 0)
+    # A filter on the margin would otherwise work out the features for each of its terms.
+    scored = materialize(feats.select(*keep, "sql_features"), {"margin": saved.margin(F.col("sql_features"))})
+    return scored.select(*keep, "margin", (F.col("margin") > 0).alias("positive"))
 
 
 def saved_alert_documents(accepted: DataFrame, saved: Model, alarm_type: str = "SqlInjection") -> DataFrame:
