@@ -15,17 +15,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ZERO_NUMBER = r"^-?0(\.0*)?([eE][-+]?[0-9]+)?$"
-_EMPTY_JSON = ('""', "false", "[]", "{}", "null")
+_EMPTY_JSON = r'\A(?:""|false|\[\]|\{\}|null|-?0(?:\.0*)?(?:[eE][-+]?[0-9]+)?)\z'
 
 
 def is_empty_json(text: Column) -> Column:
-    """True for the JSON text of a value that index documents leave out."""
-    return text.isin(*_EMPTY_JSON) | text.rlike(_ZERO_NUMBER)
+    """True for the JSON text of a value that index documents leave out.
+
+    One test, as a text that is written for it is written again for each test.
+    """
+    return text.rlike(_EMPTY_JSON)
 
 
 def is_empty_variant(v: Column) -> Column:
-    return F.is_variant_null(v) | is_empty_json(F.to_json(v))
+    return is_empty_json(F.to_json(v))
 
 
 def prune_empty(record: Column) -> Column:
