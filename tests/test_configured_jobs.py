@@ -11,7 +11,7 @@ import pytest
 from trafficlens.plans import access
 from trafficlens.session import scratch_path
 from trafficlens.streaming.configured import job_totals, start_configured_jobs
-from trafficlens.streaming.jobs import run_to_end
+from trafficlens.streaming.jobs import TASKS_PER_CORE, run_to_end
 from trafficlens.streaming.sinks import KafkaTopic
 from trafficlens.streaming.configured import open_output
 
@@ -90,3 +90,19 @@ def test_topics_and_indexes_are_told_apart(spark):
     assert isinstance(open_output(spark, {"type": "kafka", "servers": "k:9092"}, "relay_job"), KafkaTopic)
     with pytest.raises(ValueError, match="unknown output type"):
         open_output(spark, {"type": "kafka", "servers": "k:9092"}, "index_job")
+
+
+def test_a_run_to_the_end_has_a_few_tasks_for_each_core(spark, small, tmp_path):
+    """In a session set up for large shuffles."""
+    config = index_config(spark, small)
+    config["index_job"]["output"] = {"type": "files", "path": str(tmp_path)}
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "100")
+    try:
+        running = start_configured_jobs(spark, config)
+        run_to_end(running[0].query)
+    finally:
+        spark.conf.set(key, before)
+    state = running[0].query.lastProgress["stateOperators"]
+    assert [s["numShufflePartitions"] for s in state] == [TASKS_PER_CORE * spark.sparkContext.defaultParallelism]

@@ -20,14 +20,12 @@ from trafficlens.plans.access import DEFAULT_INDEX, DEFAULT_RELAY_TOPIC, topic_s
 from trafficlens.session import scratch_path
 from trafficlens.sources.topics import read_topic_stream
 from trafficlens.streaming import jobs
+from trafficlens.streaming.jobs import TASKS_PER_CORE
 from trafficlens.streaming.sinks import FileIndex, FileTopic
 
 WEB_ALERT_INDEX = "web-alerts"
 SQLI_ALERT_INDEX = "sqli-alerts"
 
-#: Tasks that share a batch of a run to the end of a topic.
-TASKS_PER_CORE = 3
-
 
 def replay_settings(spark: SparkSession, name: str) -> jobs.StreamSettings:
     """Fresh checkpoint and report folders; process everything present now.

@@ -92,6 +92,8 @@ def start_configured_job(spark: SparkSession, job: str, config: dict, transport:
         no_data_batches=not to_end,
         # A broker hands out each offset once; only files can hold copies.
         drop_copies=config.get("source", {}).get("type") != "kafka",
+        # Every task of a batch takes some time whatever it holds.
+        state_tasks=jobs.TASKS_PER_CORE * spark.sparkContext.defaultParallelism if to_end else None,
     )
 
     def model(model_id: str) -> Model:

@@ -38,6 +38,9 @@ BATCH_INTERVAL = "20 seconds"
 
 PREVIEW_ROWS = 100
 
+#: Tasks that share a batch of a run to the end of a topic.
+TASKS_PER_CORE = 3
+
 
 @dataclass
 class StreamSettings:
