@@ -57,3 +57,18 @@ def test_model_store_round_trip(spark, small):
         store = scratch_path(spark, "models")
         evaluation.save_models(original, store)
         evaluation.load_model_table(spark, store, "no_such_model")
+
+
+def test_a_fit_starts_few_tasks(spark):
+    """A few made-up rows in many partitions: every pass over them is one task."""
+    x = F.col("id") % 7 + 1.0
+    rows = spark.range(0, 80, 1, 16).select(F.array(*[x / k for k in range(1, 7)]).alias("features"), F.when(x > 4, "Xss").otherwise("Normal").alias("label"))
+    context = spark.sparkContext
+    context.setJobGroup("fit", "one fit")
+    try:
+        training.fit_weights(rows, "Xss", 80, 1.0, max_iter=3)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("fit") for s in tracker.getJobInfo(j).stageIds]
+    assert {s.numTasks for s in stages if s} == {1}

@@ -42,6 +42,10 @@ DEGREE = 3
 #: rank rows without a global sort.
 SPLIT_BUCKET_BITS = 10
 
+#: Training rows for each task of a fit.  A fit goes over its rows some hundred
+#: times, and a pass over few rows takes less time than starting its tasks.
+ROWS_A_TASK = 250_000
+
 
 def cubic_exponents() -> list[tuple[int, ...]]:
     """Exponent vectors of the 56 degree-3 monomials in six variables."""
@@ -175,11 +179,14 @@ def fit_weights(
     max_iter: int = 100,
     tol: float = 1e-6,
 ) -> tuple[list[float], float]:
-    """Weights of the 56 ``kernel_features`` and the intercept, fitted to ``n`` rows of both labels."""
+    """Weights of the 56 ``kernel_features`` and the intercept, fitted to ``n`` rows of both labels.
+
+    The number of tasks follows ``n``, however many partitions ``train`` has.
+    """
     data = train.select(
         array_to_vector(kernel_features(F.col("features"))).alias("kx"),
         (F.col("label") == attack).cast("double").alias("y"),
-    )
+    ).coalesce(math.ceil(n / ROWS_A_TASK))
     svc = LinearSVC(
         featuresCol="kx",
         labelCol="y",
