@@ -72,3 +72,8 @@ def test_a_fit_starts_few_tasks(spark):
     tracker = context.statusTracker()
     stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("fit") for s in tracker.getJobInfo(j).stageIds]
     assert {s.numTasks for s in stages if s} == {1}
+
+
+def test_training_reads_the_corpus_once(spark, small):
+    files = corpus._labelled_split(spark, small, 1).inputFiles()
+    assert files and not any("payload_corpus" in f for f in files)

@@ -9,7 +9,9 @@ fit when called, the result table stays lazy).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,7 +160,10 @@ def detection_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _labelled_split(spark: SparkSession, folder: str, seed: int) -> DataFrame:
-    return training.train_test_split(read_corpus(spark, folder), seed)
+    """Labelled rows with features and part, kept on disk: training reads them several times."""
+    path = scratch_path(spark, "split")
+    training.train_test_split(read_corpus(spark, folder), seed).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def train_test_split(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -208,18 +213,21 @@ def train_detectors(
     standardize: bool = True,
     store: str | None = None,
 ) -> DataFrame:
-    """Fit both detectors, save them, and report hold-out rates per detector."""
+    """Fit both detectors at the same time, save them, and report hold-out rates per detector."""
     store = store or scratch_path(spark, "models")
     split = _labelled_split(spark, folder, seed)
+
+    def fit(detector: str) -> DataFrame:
+        train = split.where((F.col("detector") == detector) & (F.col("part") == "train"))
+        return training.fit_detector(train, detector, f"{detector}_trained", c, standardize)
+
+    with ThreadPoolExecutor(len(corpus_src.ATTACK_LABELS)) as pool:
+        fitted = list(pool.map(inheritable_thread_target(spark)(fit), corpus_src.ATTACK_LABELS))
     reports = []
-    for detector, attack in corpus_src.ATTACK_LABELS.items():
+    for (detector, attack), table in zip(corpus_src.ATTACK_LABELS.items(), fitted):
         rows = split.where(F.col("detector") == detector)
-        model_id = f"{detector}_trained"
-        table = training.fit_detector(
-            rows.where(F.col("part") == "train"), detector, model_id, c, standardize
-        )
         evaluation.save_models(table, store)
-        saved = evaluation.load_model_table(spark, store, model_id)
+        saved = evaluation.load_model_table(spark, store, f"{detector}_trained")
         scored = training.score_with_table(rows.where(F.col("part") == "test"), saved, attack)
         reports.append(evaluation.rates(scored, {detector: attack}, group="detector"))
     out = reports[0].unionByName(reports[1])
